@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -25,7 +26,7 @@ def duckdb_rows(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -33,13 +34,18 @@ def _norm(v):
         v = v.item()
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.time() == datetime.time(0) and v.tzinfo is None:
+        v = v.date()
     if hasattr(v, "is_nan"):  # Decimal
         v = float(v)
     return v
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, v if not isinstance(v, float) else round(v, 6)) for v in row)
+    return tuple(
+        (0, "") if v is None else (1, str(round(float(v), 6)) if isinstance(v, (int, float)) else str(v))
+        for v in row
+    )
 
 
 def assert_same_rows(spark_df, sql: str, data_dir: str, rel: float = 1e-9):
@@ -53,7 +59,10 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, rel: float = 1e-9):
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     for a, b in zip(g, w):
         for x, y in zip(a, b):
-            if isinstance(x, float) or isinstance(y, float):
+            numeric = (int, float)
+            if (isinstance(x, float) or isinstance(y, float)) and (
+                x is None or y is None or (isinstance(x, numeric) and isinstance(y, numeric))
+            ):
                 if x is None or y is None:
                     assert x is None and y is None, (a, b)
                 else:
