@@ -8,6 +8,7 @@ job never overwrites or removes anything it did not create itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,10 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (seen update ids, running aggregates) can outgrow memory;
+    # RocksDB keeps it on local disk and snapshots it to the checkpoint.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -48,14 +53,21 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: jobs must not fall back to a folder
-    that only one machine can see.
+    Raises when a cluster session names none: jobs must not fall back to a
+    folder that only one machine can see. A local session without the setting
+    gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+            )
+        # A single-machine session: every task sees the local disk, so a fresh
+        # folder there is shared by all of them.
+        root = tempfile.mkdtemp(prefix="carepulse-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
