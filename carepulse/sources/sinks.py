@@ -11,22 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# CSV options that make an export read back to exactly the same rows: quote
-# every text field (so an empty string stays distinct from null), write null
-# as an empty unquoted field, and keep dates and timestamps ISO.
+# CSV options that make an export read back to exactly the same rows: text
+# with commas, quotes or line breaks is quoted, quotes are doubled, null is
+# an empty unquoted field while empty text is a quoted "" (Spark's default),
+# surrounding spaces are kept, and dates and timestamps are ISO.
 CSV_OPTIONS = {
     "header": "true",
-    "quoteAll": "false",
-    "escapeQuotes": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "multiLine": "true",
 }
 
+# Reading back: the parser hands an unquoted empty field over as ``nullValue``
+# and a quoted "" as the empty string; with ``nullValue`` set to a character
+# that never stands alone in the data the two stay apart.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
 
 def write_parquet(df: DataFrame, path: str) -> str:
     df.write.mode("overwrite").parquet(path)
@@ -50,6 +55,6 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     reader = spark.read.schema(schema)
-    for key, value in CSV_OPTIONS.items():
+    for key, value in CSV_READ_OPTIONS.items():
         reader = reader.option(key, value)
     return reader.csv(path)

@@ -14,13 +14,17 @@ import pytest
 
 from oracle import assert_same_rows
 
-MODULES = ["visits", "billing", "claims", "patients", "views", "checks", "baselines"]
+MODULES = [
+    "carepulse.plans.visits", "carepulse.plans.billing", "carepulse.plans.claims", "carepulse.plans.patients",
+    "carepulse.plans.views", "carepulse.plans.checks", "carepulse.plans.baselines", "carepulse.plans.tables",
+    "carepulse.streaming.claims",
+]
 
 
 def _reports():
     found = []
     for m in MODULES:
-        mod = importlib.import_module(f"carepulse.plans.{m}")
+        mod = importlib.import_module(m)
         for attr in dir(mod):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
@@ -35,7 +39,7 @@ REPORTS = _reports()
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", REPORTS, ids=[n for _, n in REPORTS])
 def test_report_matches_sql(spark, data_root, folder, module, name):
-    mod = importlib.import_module(f"carepulse.plans.{module}")
+    mod = importlib.import_module(module)
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(getattr(mod, name)(spark, data_dir), getattr(mod, name.upper() + "_SQL"), data_dir)
 
