@@ -98,3 +98,19 @@ def test_upsert_ignores_arrival_order(spark, odd):
     updates = load_table(spark, odd, "claim_updates")
     shuffled = updates.repartition(7, F.rand(seed=3))
     assert same_multiset(jobs.apply_latest_status(claims, updates), jobs.apply_latest_status(claims, shuffled))
+
+
+def test_quarantine_keeps_every_row(spark, odd):
+    from carepulse.plans import quarantine as q
+    from carepulse.sources.tables import Tables
+
+    run = q.quarantine(spark, odd)
+    t = Tables(spark, odd)
+    for name in ("appointments", "billing", "insurance_claims"):
+        like = getattr(t, name)
+        clean = q.read_split(spark, run, name, like, False)
+        held = q.read_split(spark, run, name, like, True)
+        assert clean.where(F.size(q.RULES_COLUMN) > 0).isEmpty()
+        assert held.where(F.size(q.RULES_COLUMN) == 0).isEmpty()
+        both = clean.select(like.columns).unionByName(held.select(like.columns))
+        assert same_multiset(both, like), name
