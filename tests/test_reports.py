@@ -17,7 +17,7 @@ from oracle import assert_same_rows
 MODULES = [
     "carepulse.plans.visits", "carepulse.plans.billing", "carepulse.plans.claims", "carepulse.plans.patients",
     "carepulse.plans.views", "carepulse.plans.checks", "carepulse.plans.baselines", "carepulse.plans.tables",
-    "carepulse.plans.quarantine", "carepulse.streaming.claims",
+    "carepulse.plans.quarantine", "carepulse.plans.features", "carepulse.streaming.claims",
 ]
 
 
