@@ -44,9 +44,11 @@ def with_parent_flag(
     multiplied) and broadcast when proven small; otherwise the join shuffles
     both sides on the key.
     """
-    keys = parent.where(F.col(pk).isNotNull()).select(F.col(pk).alias(f"_{flag}_key")).distinct()
-    keys = keys.withColumn(f"_{flag}_hit", F.lit(True))
-    if fits_broadcast(keys, max_broadcast_rows):
+    raw = parent.where(F.col(pk).isNotNull()).select(F.col(pk).alias(f"_{flag}_key"))
+    keys = raw.distinct().withColumn(f"_{flag}_hit", F.lit(True))
+    # Bound the parent's rows, not its distinct keys: the bounded scan stops
+    # early, while counting distinct keys would run the whole aggregation twice.
+    if fits_broadcast(raw, max_broadcast_rows):
         keys = F.broadcast(keys)
     joined = child.join(keys, F.col(fk) == F.col(f"_{flag}_key"), "left")
     return joined.withColumn(

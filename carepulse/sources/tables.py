@@ -73,4 +73,8 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in schemas.TABLES:
             raise AttributeError(name)
-        return load_table(self.spark, self.data_dir, name, self.fmt)
+        # Keep the loaded frame, so a plan that uses a table twice reads its
+        # schema once and both uses share one scan definition.
+        df = load_table(self.spark, self.data_dir, name, self.fmt)
+        setattr(self, name, df)
+        return df
