@@ -8,10 +8,11 @@ output. Re-issued bills and negative totals are kept as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.functions.measures import count_where, round_money
+from carepulse.functions.measures import count_where, pct, round_money
+from carepulse.schemas import PAYMENT_MODES
 from carepulse.operators.joins import join_dimension
 from carepulse.plans.common import status_is, visits_once
 from carepulse.sources.tables import Tables
@@ -147,3 +148,63 @@ UNION ALL SELECT 'Medicine', count(medicine_charges), avg(medicine_charges::DOUB
 UNION ALL SELECT 'Lab', count(lab_charges), avg(lab_charges::DOUBLE) FROM billing
 UNION ALL SELECT 'Procedure', count(procedure_charges), avg(procedure_charges::DOUBLE) FROM billing
 """
+
+
+# ---------------------------------------------------------------- revenue by payment mode
+
+def payment_mode_label(column: str = "payment_mode"):
+    """The payment mode as one of the allowed names, matched without case and outer spaces.
+
+    Null or blank text reads as 'Unknown'; any other text that matches no
+    allowed name reads as 'Other'.
+    """
+    norm = F.upper(F.trim(F.col(column)))
+    label = F.when(norm.isNull() | (norm == ""), F.lit("Unknown"))
+    for mode in PAYMENT_MODES:
+        label = label.when(norm == mode.upper(), F.lit(mode))
+    return label.otherwise(F.lit("Other"))
+
+
+def revenue_by_payment_mode_of(billing: DataFrame) -> DataFrame:
+    """Bills, revenue, revenue share and pending bills per payment mode, bills as stored.
+
+    One grouped scan gives at most seven rows; the share divides by their
+    total, so the whole report needs a single pass over the bills.
+    """
+    per_mode = billing.groupBy(payment_mode_label().alias("payment_mode")).agg(
+        F.count(F.lit(1)).alias("bills"),
+        F.sum("total_amount").alias("_rev"),
+        count_where(status_is("payment_status", "Pending")).alias("pending_bills"),
+    )
+    everything = Window.partitionBy()
+    return per_mode.select(
+        "payment_mode",
+        "bills",
+        F.col("_rev").cast("double").alias("revenue"),
+        pct("_rev", F.sum("_rev").over(everything)).alias("revenue_share_pct"),
+        "pending_bills",
+    )
+
+
+def revenue_by_payment_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_by_payment_mode_of(Tables(spark, data_dir).billing)
+
+
+REVENUE_BY_PAYMENT_MODE_SQL = """
+WITH b AS (
+  SELECT CASE WHEN payment_mode IS NULL OR trim(payment_mode) = '' THEN 'Unknown'
+              WHEN upper(trim(payment_mode)) = 'CASH' THEN 'Cash'
+              WHEN upper(trim(payment_mode)) = 'CARD' THEN 'Card'
+              WHEN upper(trim(payment_mode)) = 'UPI' THEN 'UPI'
+              WHEN upper(trim(payment_mode)) = 'INSURANCE' THEN 'Insurance'
+              WHEN upper(trim(payment_mode)) = 'MIXED' THEN 'Mixed'
+              ELSE 'Other' END AS payment_mode,
+         total_amount, payment_status
+  FROM billing),
+g AS (SELECT payment_mode, count(*) AS bills, sum(total_amount) AS rev,
+             count(*) FILTER (WHERE payment_status = 'Pending') AS pending_bills
+      FROM b GROUP BY payment_mode)
+SELECT payment_mode, bills, rev::DOUBLE AS revenue,
+       (rev * 100 / sum(rev) OVER ())::DOUBLE AS revenue_share_pct, pending_bills
+FROM g
+"""

@@ -268,3 +268,60 @@ SELECT * FROM (
          rejection_code, rejection_reason, cnt FROM g)
 WHERE rank <= 5
 """
+
+
+# ---------------------------------------------------------------- settlement lag
+
+# Days from approval to settlement that the claim timeline allows.
+SETTLEMENT_MIN_DAYS = 2
+SETTLEMENT_MAX_DAYS = 7
+
+
+def claim_settlement_lag_of(claims: DataFrame, insurers: DataFrame) -> DataFrame:
+    """Days from approval to settlement of approved claims, per known insurer.
+
+    Claims count, mean, exact median and largest lag, and the claims settled
+    outside the allowed 2-7 day window. The exact median keeps a value ->
+    count map per group, whose size follows the few distinct lags, not the
+    number of claims, so a dominant insurer does not weigh on one task.
+    """
+    lag = F.datediff(F.col("settlement_date"), F.col("approval_date"))
+    settled = claims.where(
+        status_is("claim_status", APPROVED)
+        & F.col("approval_date").isNotNull()
+        & F.col("settlement_date").isNotNull()
+    ).select("insurer_id", lag.alias("lag_days"))
+    per_insurer = settled.groupBy("insurer_id").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.avg("lag_days").alias("avg_lag_days"),
+        F.median("lag_days").cast("double").alias("median_lag_days"),
+        F.max("lag_days").alias("max_lag_days"),
+        count_where(
+            (F.col("lag_days") < SETTLEMENT_MIN_DAYS) | (F.col("lag_days") > SETTLEMENT_MAX_DAYS)
+        ).alias("outside_window"),
+    )
+    named = join_dimension(per_insurer, insurers.select("insurer_id", "insurer_name"), "insurer_id")
+    return named.select(
+        "insurer_id", "insurer_name", "claims", "avg_lag_days", "median_lag_days", "max_lag_days",
+        "outside_window",
+    )
+
+
+def claim_settlement_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return claim_settlement_lag_of(t.insurance_claims, t.insurers)
+
+
+CLAIM_SETTLEMENT_LAG_SQL = """
+WITH s AS (
+  SELECT insurer_id, (settlement_date - approval_date) AS lag_days
+  FROM insurance_claims
+  WHERE claim_status = 'Approved' AND approval_date IS NOT NULL AND settlement_date IS NOT NULL),
+g AS (SELECT insurer_id, count(*) AS claims, avg(lag_days) AS avg_lag_days,
+             median(lag_days)::DOUBLE AS median_lag_days, max(lag_days)::INTEGER AS max_lag_days,
+             count(*) FILTER (WHERE lag_days < 2 OR lag_days > 7) AS outside_window
+      FROM s GROUP BY insurer_id)
+SELECT g.insurer_id, i.insurer_name, g.claims, g.avg_lag_days, g.median_lag_days, g.max_lag_days,
+       g.outside_window
+FROM g JOIN insurers i ON g.insurer_id = i.insurer_id
+"""

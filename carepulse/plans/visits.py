@@ -500,3 +500,42 @@ def approx_wait_percentiles_by_department_of(
 
 def approx_wait_percentiles_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_wait_percentiles_by_department_of(Tables(spark, data_dir).appointments)
+
+
+# ---------------------------------------------------------------- no-show rate per doctor
+
+def doctor_noshow_rate_of(appointments: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Appointments, no-shows and no-show percent per known doctor, copies removed.
+
+    Appointments are counted per doctor first (partial aggregation before the
+    shuffle, so the walk-in doctor's many rows cost no more than any other
+    doctor's), and only the per-doctor counts meet the doctor dimension.
+    """
+    a = visits_once(appointments.select("appointment_id", "doctor_id", "status"))
+    per_doctor = a.groupBy("doctor_id").agg(
+        F.count(F.lit(1)).alias("appointments"),
+        count_where(status_is("status", NO_SHOW)).alias("no_shows"),
+    )
+    named = join_dimension(
+        per_doctor, doctors.select("doctor_id", "doctor_name", "department_id"), "doctor_id"
+    )
+    return named.select(
+        "doctor_id", "doctor_name", "department_id", "appointments", "no_shows",
+        pct("no_shows", "appointments").alias("noshow_pct"),
+    )
+
+
+def doctor_noshow_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return doctor_noshow_rate_of(t.appointments, t.doctors)
+
+
+DOCTOR_NOSHOW_RATE_SQL = """
+WITH a AS (SELECT DISTINCT appointment_id, doctor_id, status FROM appointments),
+g AS (SELECT doctor_id, count(*) AS appointments,
+             count(*) FILTER (WHERE status = 'No-Show') AS no_shows
+      FROM a GROUP BY doctor_id)
+SELECT g.doctor_id, o.doctor_name, o.department_id, g.appointments, g.no_shows,
+       100.0 * g.no_shows / g.appointments AS noshow_pct
+FROM g JOIN doctors o ON g.doctor_id = o.doctor_id
+"""

@@ -46,3 +46,13 @@ def test_report_matches_sql(spark, data_root, folder, module, name):
 
 def test_every_report_found():
     assert len(REPORTS) >= 40
+
+
+def test_payment_mode_labels_fold_case_and_spaces(spark):
+    from carepulse.plans.billing import payment_mode_label
+
+    # Made-up mode texts, spelled the ways bills arrive.
+    texts = [" cash ", "CARD", "upi ", "Insurance", "mixed", "", "   ", None, "cheque"]
+    df = spark.createDataFrame([(t,) for t in texts], "payment_mode string")
+    got = [r[0] for r in df.select(payment_mode_label()).collect()]
+    assert got == ["Cash", "Card", "UPI", "Insurance", "Mixed", "Unknown", "Unknown", "Unknown", "Other"]
