@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carepulse.functions.clock import year_month
 from carepulse.functions.measures import count_where, pct, round_money
 from carepulse.schemas import PAYMENT_MODES
 from carepulse.operators.joins import join_dimension
@@ -84,6 +85,26 @@ FROM billing WHERE bill_date IS NOT NULL GROUP BY 1
 """
 
 
+def revenue_by_year_month_of(billing: DataFrame) -> DataFrame:
+    """Bills and revenue (in lakhs) per ``yyyy-MM`` of bill_date, so years stay apart."""
+    b = billing.where(F.col("bill_date").isNotNull())
+    g = b.groupBy(year_month("bill_date").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("bills"), F.sum("total_amount").alias("_rev")
+    )
+    return g.select("year_month", "bills", (F.col("_rev").cast("double") / 100000.0).alias("revenue_lakhs"))
+
+
+def revenue_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_by_year_month_of(Tables(spark, data_dir).billing)
+
+
+REVENUE_BY_YEAR_MONTH_SQL = """
+SELECT strftime(bill_date, '%Y-%m') AS year_month, count(*) AS bills,
+       sum(total_amount)::DOUBLE / 100000 AS revenue_lakhs
+FROM billing WHERE bill_date IS NOT NULL GROUP BY 1
+"""
+
+
 def avg_bill_by_department_of(
     billing: DataFrame, appointments: DataFrame, departments: DataFrame
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepulse import schemas
 from carepulse.functions.clock import year_month
 from carepulse.functions.measures import count_where, pct
 from carepulse.operators.aggregates import null_profile as null_profile_of_table
@@ -201,3 +202,27 @@ def _null_profile_sql() -> str:
 
 
 NULL_PROFILE_SQL = _null_profile_sql()
+
+
+# ---------------------------------------------------------------- SQL access
+
+NAMED_VIEWS = {
+    "appointment_details": appointment_details,
+    "claim_summary": claim_summary,
+    "doctor_daily_workload": doctor_daily_workload,
+    "dept_monthly_flow": dept_monthly_flow,
+}
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register the typed tables and the named views as temporary views for ``spark.sql``.
+
+    Views are plans, not copies: each query over them is planned afresh, so
+    filters written in SQL still reach the Parquet scans. Returns the names.
+    """
+    t = Tables(spark, data_dir)
+    for name in schemas.TABLES:
+        getattr(t, name).createOrReplaceTempView(name)
+    for name, build in NAMED_VIEWS.items():
+        build(spark, data_dir).createOrReplaceTempView(name)
+    return list(schemas.TABLES) + list(NAMED_VIEWS)

@@ -56,3 +56,16 @@ def test_payment_mode_labels_fold_case_and_spaces(spark):
     df = spark.createDataFrame([(t,) for t in texts], "payment_mode string")
     got = [r[0] for r in df.select(payment_mode_label()).collect()]
     assert got == ["Cash", "Card", "UPI", "Insurance", "Mixed", "Unknown", "Unknown", "Unknown", "Other"]
+
+
+def test_registered_views_answer_sql(spark, sf001):
+    from carepulse.plans import views
+
+    names = views.register_views(spark, sf001)
+    assert {"appointments", "appointment_details", "claim_summary"} <= set(names)
+    got = spark.sql("SELECT count(*) FROM appointment_details").first()[0]
+    assert got == views.appointment_details(spark, sf001).count()
+    busy = spark.sql(
+        "SELECT doctor_id, sum(total_appointments) AS n FROM doctor_daily_workload GROUP BY doctor_id"
+    ).count()
+    assert busy > 0
