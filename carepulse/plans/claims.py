@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carepulse.functions.measures import band, count_where, pct, round_money
 from carepulse.operators.aggregates import count_share, equal_width_histogram, top_k
 from carepulse.operators.joins import broadcast_if_small, join_dimension
-from carepulse.plans.common import APPROVED, PENDING, REJECTED, UNDER_REVIEW, status_is
+from carepulse.plans.common import APPROVED, PENDING, REJECTED, UNDER_REVIEW, status_is, updates_once
 from carepulse.sources.tables import Tables
 
 
@@ -325,3 +325,45 @@ SELECT g.insurer_id, i.insurer_name, g.claims, g.avg_lag_days, g.median_lag_days
        g.outside_window
 FROM g JOIN insurers i ON g.insurer_id = i.insurer_id
 """
+
+
+# ---------------------------------------------------------------- status feed latency
+
+# An update that arrives more than this many hours after it happened counts as late.
+LATE_AFTER_HOURS = 24
+
+
+def claim_update_latency_of(claim_updates: DataFrame) -> DataFrame:
+    """Per calendar day of ``updated_at``: updates, mean and largest arrival delay, late updates.
+
+    Repeated deliveries of one update count once. The delay is
+    ``received_at - updated_at`` in hours; one grouped pass over the feed.
+    """
+    u = updates_once(claim_updates.select("update_id", "updated_at", "received_at"))
+    delay = (F.unix_micros("received_at") - F.unix_micros("updated_at")) / 3.6e9
+    d = u.where(F.col("updated_at").isNotNull() & F.col("received_at").isNotNull()).select(
+        F.to_date("updated_at").alias("update_date"), delay.alias("delay_hours")
+    )
+    g = d.groupBy("update_date").agg(
+        F.count(F.lit(1)).alias("updates"),
+        F.avg("delay_hours").alias("avg_delay_hours"),
+        F.max("delay_hours").alias("max_delay_hours"),
+        count_where(F.col("delay_hours") > LATE_AFTER_HOURS).alias("late_updates"),
+    )
+    return g.withColumn("late_pct", pct("late_updates", "updates"))
+
+
+def claim_update_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return claim_update_latency_of(Tables(spark, data_dir).claim_updates)
+
+
+CLAIM_UPDATE_LATENCY_SQL = """
+WITH u AS (SELECT DISTINCT update_id, updated_at, received_at FROM claim_updates
+           WHERE updated_at IS NOT NULL AND received_at IS NOT NULL),
+d AS (SELECT CAST(updated_at AS DATE) AS update_date,
+             (epoch_us(received_at) - epoch_us(updated_at)) / 3.6e9 AS delay_hours FROM u)
+SELECT update_date, count(*) AS updates, avg(delay_hours) AS avg_delay_hours, max(delay_hours) AS max_delay_hours,
+       count(*) FILTER (WHERE delay_hours > 24) AS late_updates,
+       100.0 * count(*) FILTER (WHERE delay_hours > 24) / count(*) AS late_pct
+FROM d GROUP BY update_date
+"""

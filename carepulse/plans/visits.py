@@ -539,3 +539,43 @@ SELECT g.doctor_id, o.doctor_name, o.department_id, g.appointments, g.no_shows,
        100.0 * g.no_shows / g.appointments AS noshow_pct
 FROM g JOIN doctors o ON g.doctor_id = o.doctor_id
 """
+
+
+# ---------------------------------------------------------------- diagnoses per department
+
+def diagnosis_by_department_of(appointments: DataFrame, departments: DataFrame) -> DataFrame:
+    """Completed visits per known department and diagnosis code, with the code's share of the department.
+
+    Visits without a diagnosis code are left out. The grouped counts are
+    small (departments × codes), so the per-department total is a window over
+    them, not over the visits.
+    """
+    done = visits_once(
+        appointments.where(status_is("status", COMPLETED) & F.col("diagnosis_code").isNotNull()).select(
+            "appointment_id", "department_id", "diagnosis_code"
+        )
+    )
+    g = done.groupBy("department_id", "diagnosis_code").agg(F.count(F.lit(1)).alias("visits"))
+    named = join_dimension(g, departments.select("department_id", "dept_name"), "department_id")
+    dept_total = F.sum("visits").over(Window.partitionBy("department_id"))
+    return named.select(
+        "department_id", "dept_name", "diagnosis_code", "visits",
+        pct("visits", dept_total).alias("share_pct"),
+    )
+
+
+def diagnosis_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return diagnosis_by_department_of(t.appointments, t.departments)
+
+
+DIAGNOSIS_BY_DEPARTMENT_SQL = """
+WITH a AS (SELECT DISTINCT appointment_id, department_id, diagnosis_code FROM appointments
+           WHERE status = 'Completed' AND diagnosis_code IS NOT NULL),
+g AS (SELECT a.department_id, d.dept_name, a.diagnosis_code, count(*) AS visits
+      FROM a JOIN departments d ON a.department_id = d.department_id
+      GROUP BY a.department_id, d.dept_name, a.diagnosis_code)
+SELECT department_id, dept_name, diagnosis_code, visits,
+       100.0 * visits / sum(visits) OVER (PARTITION BY department_id) AS share_pct
+FROM g
+"""
