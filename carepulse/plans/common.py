@@ -17,15 +17,21 @@ UNDER_REVIEW = "Under Review"
 def visits_once(appointments: DataFrame) -> DataFrame:
     """Appointments with re-sent copies removed: one row per appointment_id.
 
-    Rows sharing an appointment_id are exact copies, so keeping any one of them
-    is the same as a full-row distinct, with a shuffle keyed on one long column.
+    Rows sharing an appointment_id are exact copies, so a distinct over the
+    selected columns keeps one row per id. It plans as a hash aggregate with a
+    map-side combine; keeping the first row per id would need a sort on both
+    sides of the shuffle, since text columns cannot sit in a hash buffer.
     """
-    return appointments.dropDuplicates(["appointment_id"])
+    return appointments.distinct()
 
 
 def updates_once(claim_updates: DataFrame) -> DataFrame:
-    """Claim status updates with repeated deliveries removed: one row per update_id."""
-    return claim_updates.dropDuplicates(["update_id"])
+    """Claim status updates with repeated deliveries removed: one row per update_id.
+
+    Repeated deliveries are exact copies, so a distinct (a hash aggregate)
+    keeps one row per update_id.
+    """
+    return claim_updates.distinct()
 
 
 def status_is(column: str, value: str):
