@@ -1,8 +1,10 @@
 """Join operators: size-checked dimension joins and orphan (anti) joins.
 
-A dimension side is broadcast only after a bounded count proves it small
-(``limit(max_rows + 1).count()``, which stops reading after ``max_rows + 1``
-rows). A side that fails the check joins by the plan Spark picks on its own
+A dimension side is broadcast only after a bounded probe proves it small:
+``offset(max_rows).limit(1)`` asks for the row after the first ``max_rows``.
+Spark runs it as an incremental take (one partition, then a growing number
+of them), so on a large table it reads a few partitions and stops, and at
+most one row reaches the driver. A side that fails the check joins by the plan Spark picks on its own
 (sort-merge, or a runtime broadcast by AQE once real sizes are known), with
 AQE's skew-join splitting hot keys such as a walk-in doctor.
 """
@@ -17,8 +19,8 @@ DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads no more than that)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads about that many, no more)."""
+    return not df.select(F.lit(1).alias("_row")).offset(max_rows).limit(1).collect()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
