@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm import decontamination, fingerprints, hmm, personal_data, quality, secret_scan, tokenization, toxicity
+from carepulse.llm import decontamination, fingerprints, hmm, jaccard_join, personal_data, quality, secret_scan, tokenization, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -99,3 +99,8 @@ def likelihood_report(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", 7) == 2
     scores = hmm.score_texts(read(spark, data_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing nine tenths of their three-word shingles."""
+    return jaccard_join.similar_components(read(spark, data_dir, "documents"), size=3, percent=90)
