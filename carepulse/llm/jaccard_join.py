@@ -18,13 +18,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.llm.buckets import bucket_counts, bucket_of, partial_counts
 from carepulse.llm.components import components
 from carepulse.llm.storage import stored
 from carepulse.llm.words import shingle_hashes, slices, starts_of, text_rows
 
-BITS = 20
-CHUNK = 1 << 14
-
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The sorted distinct shingle hashes of each text, and a hash of each whole set."""
@@ -34,34 +32,6 @@ def shingle_sets(batch: pa.RecordBatch, size: int) -> tuple[list[np.ndarray], np
     return sets, np.fromiter((xxhash.xxh3_64_intdigest(s) for s in sets), np.uint64, len(sets)).view(np.int64)
 
 
-def bucket_counts(found: DataFrame) -> np.ndarray:
-    """Sum of partial count arrays (``chunk``, ``counts``), added up where each chunk's parts meet."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                total[chunk] = total.get(chunk, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(total), pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())], ["chunk", "counts"])
-
-    out = np.zeros(1 << BITS, np.uint64)
-    for r in found.repartition("chunk").mapInArrow(add, "chunk int, counts binary").collect():
-        out[r["chunk"] * CHUNK: (r["chunk"] + 1) * CHUNK] = np.frombuffer(r["counts"], np.uint64)
-    return out
-
-
-def partial_counts(values: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Counts of 64-bit hashes by their highest bits, for one partition."""
-    total = np.zeros(1 << BITS, np.uint32)
-    for v in values:
-        total += np.bincount((v.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64), minlength=1 << BITS).astype(np.uint32)
-    chunks = [c for c in range(0, len(total), CHUNK) if total[c: c + CHUNK].any()]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([c // CHUNK for c in chunks], pa.int32()), pa.array([total[c: c + CHUNK].tobytes() for c in chunks], pa.binary())],
-        ["chunk", "counts"])
-
-
 def needed(n: int, percent: int) -> int:
     """The least overlap of a set of ``n`` with any set it links to."""
     return -(-n * percent // 100)
@@ -130,7 +100,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             sets, nodes = shingle_sets(batch, size)
             keys = []
             for s in sets:
-                order = np.lexsort((s, counts[(s >> np.uint64(64 - BITS)).astype(np.int64)]))
+                order = np.lexsort((s, counts[bucket_of(s)]))
                 keys.append(s[order[: len(s) - needed(len(s), percent) + 1]] if len(s) else s)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(nodes, [len(k) for k in keys]))], ["shingle", "node"])
@@ -146,7 +116,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets, nodes = shingle_sets(batch, size)
-            keep = np.flatnonzero(wanted[(nodes.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)])
+            keep = np.flatnonzero(wanted[bucket_of(nodes)])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes[keep]), pa.array([sets[k].tobytes() for k in keep], pa.binary())], ["node", "shingles"])
 

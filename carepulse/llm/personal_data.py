@@ -13,10 +13,11 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm.storage import stored
@@ -170,37 +171,78 @@ def reliabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) ->
     return truth, of_vote
 
 
+def fit_classifier(found: DataFrame) -> list[float] | None:
+    """Intercept and weights of the span classifier, from the ``spans`` of all texts; None without spans.
+
+    The labelers' reliabilities give each pattern of votes a soft label.
+    """
+    each = found.select(F.explode("spans").alias("s")).select("s.*")
+    table = each.groupBy("votes").count().collect()
+    if not table:
+        return None
+    truth, _ = reliabilities(np.array([r["votes"] for r in table]), np.array([r["count"] for r in table], float))
+    soft = found.sparkSession.createDataFrame(
+        [(r["votes"], float(p)) for r, p in zip(table, truth, strict=True)], "votes array<int>, p double")
+    # Equal inputs are counted first, so training works on few weighted rows.
+    rated = (each.groupBy("votes", F.transform("x", lambda v: F.round(v, 1)).alias("x")).count()
+             .join(F.broadcast(soft), "votes")
+             .select(array_to_vector("x").alias("x"), F.explode(F.array(
+                 F.struct(F.lit(1.0).alias("y"), (F.col("count") * F.col("p")).alias("w")),
+                 F.struct(F.lit(0.0).alias("y"), (F.col("count") * (1 - F.col("p"))).alias("w")))).alias("t"))
+             .select("x", "t.*"))
+    model = LogisticRegression(featuresCol="x", labelCol="y", weightCol="w", regParam=1e-3).fit(rated)
+    return [float(model.intercept), *map(float, model.coefficients.toArray())]
+
+
+def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id`` and all candidate ``spans`` of each text, written once."""
+    kind = docs.schema[id_col].dataType.simpleString()
+    return stored(text_rows(docs, id_col, text_col).mapInArrow(_candidates, f"id {kind}, spans {_SPANS_DDL}"), "spans")
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``base`` and ``added``, arrays of (kind, start, end).
 
     Kinds are positions in ``KINDS``; offsets count code points. A null text
     counts as empty and has no spans. Added spans never overlap base spans.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    found = stored(text_rows(docs, id_col, text_col).mapInArrow(_candidates, f"id {kind}, spans {_SPANS_DDL}"), "spans")
-    each = found.select(F.explode("spans").alias("s")).select("s.*")
-    table = each.groupBy("votes").count().collect()
-    chance = F.lit(0.0)
-    if table:
-        patterns = np.array([r["votes"] for r in table])
-        truth, _ = reliabilities(patterns, np.array([r["count"] for r in table], float))
-        soft = docs.sparkSession.createDataFrame(
-            [(r["votes"], float(p)) for r, p in zip(table, truth, strict=True)], "votes array<int>, p double")
-        # Equal inputs are counted first, so training works on few weighted rows.
-        rated = (each.groupBy("votes", F.transform("x", lambda v: F.round(v, 1)).alias("x")).count()
-                 .join(F.broadcast(soft), "votes")
-                 .select(array_to_vector("x").alias("x"), F.explode(F.array(
-                     F.struct(F.lit(1.0).alias("y"), (F.col("count") * F.col("p")).alias("w")),
-                     F.struct(F.lit(0.0).alias("y"), (F.col("count") * (1 - F.col("p"))).alias("w")))).alias("t"))
-                 .select("x", "t.*"))
-        model = LogisticRegression(featuresCol="x", labelCol="y", weightCol="w", regParam=1e-3).fit(rated)
-        weights = F.array(*[F.lit(float(w)) for w in model.coefficients.toArray()])
-        dot = lambda x: F.aggregate(F.zip_with(x, weights, lambda a, b: a * b), F.lit(float(model.intercept)), lambda a, b: a + b)
-        chance = lambda s: 1 / (1 + F.exp(-dot(s["x"])))
-    else:
-        chance = lambda s: F.lit(0.0)
+    found = candidates(docs, id_col, text_col)
+    fit = fit_classifier(found)
+    weights = F.array(*map(F.lit, fit[1:])) if fit else None
+
+    def accepted(s: Column) -> Column:
+        if fit is None:
+            return F.lit(False)
+        return F.aggregate(F.zip_with(s["x"], weights, lambda a, b: a * b), F.lit(fit[0]), lambda a, b: a + b) >= 0
+
     plain = lambda spans: F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     base = F.filter("spans", lambda s: s["kind"] < STRICT)
-    added = F.filter("spans", lambda s: (s["kind"] >= STRICT) & (chance(s) >= 0.5) & ~F.exists(
+    added = F.filter("spans", lambda s: (s["kind"] >= STRICT) & accepted(s) & ~F.exists(
         base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return found.select(F.col("id").alias(id_col), plain(base).alias("base"), plain(added).alias("added"))
+
+
+def mask(text: str, fit: list[float] | None) -> str:
+    """``text`` with each span of personal data replaced by its kind in angle brackets."""
+    spans = strict_spans(text)
+    for kind, start, end in loose_spans(text) if fit else ():
+        x = features(text, kind, start, end, votes(text, kind, start, end))
+        if fit[0] + sum(a * b for a, b in zip(fit[1:], x, strict=True)) >= 0:
+            spans.append((kind, start, end))
+    out, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= done:
+            out += [text[done:start], f"<{KINDS[kind]}>"]
+        done = max(done, end)
+    return "".join([*out, text[done:]])
+
+
+def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with personal data in ``text_col`` masked; other columns and null texts stay as they are."""
+    fit = fit_classifier(candidates(docs, id_col, text_col))
+
+    @F.pandas_udf("string")
+    def masked(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: mask(t, fit), na_action="ignore")
+
+    return docs.withColumn(text_col, masked(docs[text_col]))

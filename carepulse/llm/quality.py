@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -94,7 +95,7 @@ def fit_grades(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", text_
         _vectors, "grade int, index array<int>, value array<double>"), "grade-features")
 
     @F.udf(VectorUDT())
-    def spread(k: int, index: list[int], value: list[float]) -> SparseVector:
+    def spread(k, index, value):
         return SparseVector(BUCKETS + top, [*index, BUCKETS + k], [*value, 1.0])
 
     rows = rated.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(top - 1)))).select(
@@ -125,3 +126,17 @@ def grade_documents(docs: DataFrame, model: GradeModel | None, id_col: str = "do
                 ["id", "expected_grade", "above"])
 
     return rows.mapInArrow(grade, f"id {kind}, expected_grade double, above array<double>").withColumnRenamed("id", id_col)
+
+
+def select_documents(docs: DataFrame, model: GradeModel | None, least_grade: int = 1, chance: float = 0.5,
+                     text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text reaches ``least_grade`` with at least the given chance; without a model, all."""
+    if model is None:
+        return docs
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        levels = model.levels(pa.array(texts.fillna(""), pa.string()))
+        return pd.Series(model.above(levels)[:, least_grade - 1] >= chance)
+
+    return docs.where(good(docs[text_col]))

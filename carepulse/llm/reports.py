@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm import decontamination, fingerprints, hmm, jaccard_join, personal_data, quality, secret_scan, tokenization, toxicity
+from carepulse.llm import decontamination, fingerprints, hmm, jaccard_join, personal_data, quality, repeats, secret_scan, tokenization, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -104,3 +104,12 @@ def likelihood_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by sharing nine tenths of their three-word shingles."""
     return jaccard_join.similar_components(read(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document left after strings of 100 bytes that occur earlier are removed."""
+    cleaned = repeats.remove_repeats(read(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cleaned.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        digest(F.col("kept")).alias("kept_sha256"))
