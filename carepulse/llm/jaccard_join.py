@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -24,6 +23,9 @@ from carepulse.llm.storage import stored
 from carepulse.llm.words import shingle_hashes, slices, starts_of, text_rows
 
 
+PROFILE = 128
+
+
 def shingle_sets(batch: pa.RecordBatch, size: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The sorted distinct shingle hashes of each text, and a hash of each whole set."""
     rows, hashes = shingle_hashes(batch.column("text"), size)
@@ -32,6 +34,41 @@ def shingle_sets(batch: pa.RecordBatch, size: int) -> tuple[list[np.ndarray], np
     return sets, np.fromiter((xxhash.xxh3_64_intdigest(s) for s in sets), np.uint64, len(sets)).view(np.int64)
 
 
+def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """The rows of each key in sorted batches; the key is the first ``keys`` columns, all of them longs."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = np.stack([batch.column(k).to_numpy() for k in range(keys)])
+        cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1
+        if rest and any(rest[-1].column(k)[-1] != batch.column(k)[0] for k in range(keys)):
+            yield pa.Table.from_batches(rest)
+            rest = []
+        for a, b in zip([0, *cuts.tolist()], cuts.tolist(), strict=False):
+            yield pa.Table.from_batches([*rest, batch.slice(a, b - a)])
+            rest = []
+        rest.append(batch.slice(cuts[-1] if len(cuts) else 0))
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def profile(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each of 128 classes; two sets share at most the sum of the lesser counts."""
+    return np.bincount((shingles & np.uint64(PROFILE - 1)).astype(np.int64), minlength=PROFILE).astype(np.uint32)
+
+
+def may_link(profiles: np.ndarray, percent: int) -> np.ndarray:
+    """Marks the sets that could link to another set of the block, judged by their profiles."""
+    sizes, out = profiles.sum(1), np.zeros(len(profiles), bool)
+    for k in range(len(profiles)):
+        most = np.minimum(profiles[k], profiles[k + 1:]).sum(1).astype(np.int64)
+        pairs = np.flatnonzero(most * 100 >= percent * (sizes[k] + sizes[k + 1:] - most)) + k + 1
+        out[pairs] = True
+        out[k] |= len(pairs) > 0
+    return out
+
+
 def needed(n: int, percent: int) -> int:
     """The least overlap of a set of ``n`` with any set it links to."""
     return -(-n * percent // 100)
@@ -72,6 +109,33 @@ def link_block(sets: list[np.ndarray], percent: int, ours: np.ndarray | None = N
     return links
 
 
+def several(members: DataFrame, key: str) -> DataFrame:
+    """Members of the keys that have more than one, with their number ``m``."""
+    return members.drop("m").join(members.groupBy(key).agg(F.count("*").alias("m")).where("m > 1"), key)
+
+
+def needed_lists(members: DataFrame) -> DataFrame:
+    """``members`` (list, node, m) without lists that another one covers.
+
+    Near copies share many rare shingles, so their lists are much alike. A
+    list adds nothing if one other list is the longest of all its members.
+    """
+    members = stored(members, "lists")
+    longest = members.groupBy("node").agg(F.max(F.struct("m", "list"))["list"].alias("home"))
+    needless = (members.join(longest, "node").groupBy("list").agg(F.min("home").alias("a"), F.max("home").alias("b"))
+                .where("a = b and a <> list").select("list"))
+    return members.join(needless, "list", "left_anti")
+
+
+def in_parts(members: DataFrame, block: int) -> DataFrame:
+    """Rows sorted by ``list, i, j``: lists longer than ``block`` are cut into parts, and each two parts meet once."""
+    parts = F.ceil(F.col("m") / block).cast("int")
+    return (members.withColumn("own", F.pmod(F.xxhash64("node", F.lit(1)), parts))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), (parts - 1).cast("long"))))
+            .select("list", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", *[c for c in members.columns if c != "list"])
+            .repartition("list", "i", "j").sortWithinPartitions("list", "i", "j"))
+
+
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                        percent: int = 80, block: int = 1024) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` and ``component_id``, the least id it is linked with.
@@ -88,11 +152,14 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets, nodes = shingle_sets(batch, size)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes)], ["id", "n", "node"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes),
+                 pa.array([profile(s).tobytes() for s in sets], pa.binary())], ["id", "n", "node", "profile"])
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from partial_counts(v for batch in slices(batches) for v in shingle_sets(batch, size)[0])
+        yield from partial_counts(np.concatenate(shingle_sets(batch, size)[0]) for batch in slices(batches))
 
+    each = stored(rows.mapInArrow(classes, f"id {kind}, n long, node long, profile binary"), "classes")
     counts = bucket_counts(rows.select("text").mapInArrow(frequencies, "chunk int, counts binary"))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,15 +169,26 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             for s in sets:
                 order = np.lexsort((s, counts[bucket_of(s)]))
                 keys.append(s[order[: len(s) - needed(len(s), percent) + 1]] if len(s) else s)
+            bands = np.log(np.maximum([len(s) for s in sets], 1)) // (np.log(100 / percent) * 1.001 + 1e-9)
+            times = [len(k) for k in keys]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(nodes, [len(k) for k in keys]))], ["shingle", "node"])
-
-    index = stored(rows.select("text").mapInArrow(rarest, "shingle long, node long").distinct(), "rare-shingles")
-    # Near copies share many rare shingles; lists with the same members are searched once.
-    lists = (index.groupBy("shingle").agg(F.count("*").alias("m"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
-             .where("m > 1").groupBy("m", "members").agg(F.min("shingle").alias("shingle")))
-    members = stored(index.join(lists.select("shingle", "m"), "shingle"), "blocks")
-    wanted = bucket_counts(members.select("node").distinct().mapInArrow(
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(nodes, times)),
+                 pa.array(np.repeat(bands.astype(np.int32), times))], ["shingle", "node", "band"])
+
+    index = rows.select("text").mapInArrow(rarest, "shingle long, node long, band int").distinct()
+    shared = stored(several(index, "shingle"), "shared-shingles")
+    # Linked sets are of like size: they lie in one band or in neighbouring ones, and meet in the upper one's list.
+    lists = needed_lists(several(shared.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
+                                 .select(F.xxhash64("shingle", "band").alias("list"), "node"), "list"))
+    profiles = each.select("node", "profile").dropDuplicates(["node"])
+
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, 3):
+            found = np.frombuffer(b"".join(group["profile"].to_pylist()), np.uint32).reshape(-1, PROFILE)
+            yield from group.select(["list", "node"]).filter(pa.array(may_link(found, percent))).to_batches()
+
+    lists = stored(several(in_parts(lists.join(profiles, "node"), block).mapInArrow(promising, "list long, node long").distinct(), "list"), "lists")
+    wanted = bucket_counts(lists.select("node").distinct().mapInArrow(
         lambda batches: partial_counts(b.column("node").to_numpy() for b in batches), "chunk int, counts binary")) > 0
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,20 +199,16 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 [pa.array(nodes[keep]), pa.array([sets[k].tobytes() for k in keep], pa.binary())], ["node", "shingles"])
 
     sets = rows.select("text").mapInArrow(whole_sets, "node long, shingles binary").dropDuplicates(["node"])
-    parts = F.ceil(F.col("m") / block).cast("int")
-    own = F.pmod(F.xxhash64("node", F.lit(1)), parts).cast("int")
-    placed = (members.join(sets, "node").withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-              .select("shingle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "shingles"))
-
-    def search(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        found = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
-        links = link_block(found, percent, group["own"].to_numpy() if key[1] != key[2] else None)
-        nodes = group["node"].to_numpy()
-        return pd.DataFrame({"a": nodes[[a for a, _ in links]], "b": nodes[[b for _, b in links]]}, dtype="int64")
-
-    roots = components(placed.groupBy("shingle", "i", "j").applyInPandas(search, "a long, b long"))
-    each = stored(rows.mapInArrow(classes, f"id {kind}, n long, node long"), "classes")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, 3):
+            found = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
+            apart = group["i"][0] != group["j"][0]
+            links = link_block(found, percent, group["own"].to_numpy() if apart else None)
+            nodes = group["node"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[[a for a, _ in links]], pa.int64()), pa.array(nodes[[b for _, b in links]], pa.int64())], ["a", "b"])
+
+    roots = components(in_parts(lists.join(sets, "node"), block).mapInArrow(search, "a long, b long"))
     rooted = each.join(roots, "node", "left").select("id", "n", F.coalesce("root", "node").alias("root"))
     names = rooted.where("n > 0").groupBy("root").agg(F.min("id").alias("component_id"))
     return rooted.join(names, "root", "left").select(

@@ -15,7 +15,6 @@ needs fewer positions than one chosen by place.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +23,12 @@ from pyspark.sql import functions as F
 
 from carepulse.llm.buckets import bucket_counts, bucket_of, partial_counts
 from carepulse.llm.storage import stored
-from carepulse.llm.words import mix, slices, text_rows
+from carepulse.llm.words import Substrings, mix, slices, text_rows
 
 TUPLE = 32
-_BASE = 0x9E3779B97F4A7C15
 _PLACE_BITS = np.uint64(28)
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse, modulo 2^64."""
-    power = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(size, base, np.uint64)], dtype=np.uint64)
-    return power(_BASE), power(pow(_BASE, -1, 1 << 64))
-
-
-class Substrings:
-    """Hashes of any substrings of a byte string from running sums."""
-
-    def __init__(self, data: np.ndarray):
-        size = 1 << max(20, int(len(data)).bit_length())
-        powers, self.inverse = _powers(size)
-        value = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(value[data] * powers[: len(data)], out=self.sums[1:], dtype=np.uint64)
-
-    def hashes(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.inverse[: len(self.sums)][start])
-
-
 def runs(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings of ``length`` bytes that share a sampled position.
 
@@ -149,7 +126,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = ordered(text_rows(docs, id_col, text_col))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4 << 20):
+        for batch in slices(batches, 2 << 20):
             data, sizes, starts = joined([t.encode() for t in batch.column("text").to_pylist()])
             start, n, name, touched = runs(data, sizes, length)
             row = np.searchsorted(starts + sizes, start, "right")
@@ -171,7 +148,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     open_runs = hits_by_text(settled.where("not repeat"))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4 << 20):
+        for batch in slices(batches, 2 << 20):
             data, sizes, starts = joined([t.encode() for t in batch.column("text").to_pylist()])
             hits = batch.column("hits")
             row = np.repeat(np.arange(batch.num_rows), hits.value_lengths().to_numpy(zero_copy_only=False))

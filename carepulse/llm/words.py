@@ -8,22 +8,29 @@ work on whole Arrow batches, so the per-word work stays in compiled code.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 8 << 20
+# Rows of whole texts that Spark hands to Python at once; its default of 10,000 can take hundreds of megabytes.
+BATCH_ROWS = 1000
+_BASE = 0x9E3779B97F4A7C15
 _FACTORS = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
      0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], dtype=np.uint64)
 
 
 def text_rows(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
-    """``id`` and ``text`` (null reads as empty), plus ``more``; other columns cannot clash."""
+    """``id`` and ``text`` (null reads as empty), plus ``more``; other columns cannot clash.
+
+    Sets the session's Arrow batches to a size that suits long texts.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return docs.select(
         docs[id_col].alias("id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"), *more)
 
@@ -55,11 +62,6 @@ def encode_words(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
 
 
-def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
-
-
 def starts_of(rows: np.ndarray, n: int) -> np.ndarray:
     """Where each of ``n`` rows starts in the sorted row numbers; one more for the end."""
     return np.searchsorted(rows, np.arange(n + 1))
@@ -71,6 +73,36 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2^64."""
+    power = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(size, base, np.uint64)], dtype=np.uint64)
+    return power(_BASE), power(pow(_BASE, -1, 1 << 64))
+
+
+class Substrings:
+    """Hashes of any substrings of a byte string from running sums."""
+
+    def __init__(self, data: np.ndarray):
+        size = 1 << max(20, int(len(data)).bit_length())
+        powers, self.inverse = _powers(size)
+        value = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(value[data] * powers[: len(data)], out=self.sums[1:], dtype=np.uint64)
+
+    def hashes(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.inverse[: len(self.sums)][start])
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each non-empty word."""
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    _, offsets, data = words.buffers()
+    cuts = np.frombuffer(offsets, np.int32)[words.offset: words.offset + len(words) + 1].astype(np.int64)
+    return Substrings(np.frombuffer(data, np.uint8)[cuts[0]: cuts[-1]]).hashes(cuts[:-1] - cuts[0], cuts[1:] - cuts[0])
+
+
 def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Row number and 64-bit hash of every ``size``-word shingle, repeats included.
 
@@ -80,8 +112,7 @@ def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     rows, words = split_words(texts)
     if not len(rows):
         return rows, np.zeros(0, np.uint64)
-    codes, distinct = encode_words(words)
-    of_word = hash_words(distinct)[codes]
+    of_word = hash_words(words)
     n = len(rows)
     h = np.zeros(n, np.uint64)
     whole = np.ones(n, bool)
