@@ -23,9 +23,6 @@ from carepulse.llm.storage import stored
 from carepulse.llm.words import shingle_hashes, slices, starts_of, text_rows
 
 
-PROFILE = 128
-
-
 def shingle_sets(batch: pa.RecordBatch, size: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The sorted distinct shingle hashes of each text, and a hash of each whole set."""
     rows, hashes = shingle_hashes(batch.column("text"), size)
@@ -54,19 +51,41 @@ def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
 
 
 def profile(shingles: np.ndarray) -> np.ndarray:
-    """How many shingles fall into each of 128 classes; two sets share at most the sum of the lesser counts."""
-    return np.bincount((shingles & np.uint64(PROFILE - 1)).astype(np.int64), minlength=PROFILE).astype(np.uint32)
-
+    """How many shingles fall into each class of their lowest bits, four to eight a class on average.
 
-def may_link(profiles: np.ndarray, percent: int) -> np.ndarray:
-    """Marks the sets that could link to another set of the block, judged by their profiles."""
-    sizes, out = profiles.sum(1), np.zeros(len(profiles), bool)
-    for k in range(len(profiles)):
-        most = np.minimum(profiles[k], profiles[k + 1:]).sum(1).astype(np.int64)
-        pairs = np.flatnonzero(most * 100 >= percent * (sizes[k] + sizes[k + 1:] - most)) + k + 1
-        out[pairs] = True
-        out[k] |= len(pairs) > 0
-    return out
+    Two sets share at most the sum of the lesser counts.
+    """
+    classes = 1 << max(5, (len(shingles) // 4).bit_length() - 1)
+    return np.bincount((shingles & np.uint64(classes - 1)).astype(np.int64), minlength=classes).astype(np.uint32)
+
+
+def edge_rows(group: pa.Table, links: list[tuple[int, int]]) -> pa.RecordBatch:
+    """Links between rows of a group as pairs of nodes."""
+    nodes = group["node"].to_numpy()
+    pairs = nodes[np.array(links, np.int64).reshape(-1, 2)]
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+
+def folded(profile: np.ndarray, classes: int) -> np.ndarray:
+    """A profile of fewer classes."""
+    while len(profile) > classes:
+        profile = profile.reshape(2, -1).sum(0)
+    return profile
+
+
+def possible_links(profiles: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs that tie together all sets of a block that could link, judged by their profiles."""
+    least = min(map(len, profiles))
+    counts = np.stack([folded(p, least) for p in profiles]).astype(np.int32)
+    sizes, root, links = counts.sum(1), np.arange(len(counts)), []
+    for k in range(len(counts)):
+        rest = np.flatnonzero(root[k + 1:] != root[k]) + k + 1
+        most = np.minimum(counts[k], counts[rest]).sum(1)
+        for other in rest[most * 100 >= percent * (sizes[k] + sizes[rest] - most)].tolist():
+            if root[other] != root[k]:
+                links.append((k, other))
+                root[root == root[other]] = root[k]
+    return links
 
 
 def needed(n: int, percent: int) -> int:
@@ -182,12 +201,14 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                  .select(F.xxhash64("shingle", "band").alias("list"), "node"), "list"))
     profiles = each.select("node", "profile").dropDuplicates(["node"])
 
-    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, 3):
-            found = np.frombuffer(b"".join(group["profile"].to_pylist()), np.uint32).reshape(-1, PROFILE)
-            yield from group.select(["list", "node"]).filter(pa.array(may_link(found, percent))).to_batches()
+            yield edge_rows(group, possible_links([np.frombuffer(p, np.uint32) for p in group["profile"].to_pylist()], percent))
 
-    lists = stored(several(in_parts(lists.join(profiles, "node"), block).mapInArrow(promising, "list long, node long").distinct(), "list"), "lists")
+    # Sets that could link form families; each whole set is then needed in its family only.
+    families = components(in_parts(lists.join(profiles, "node"), block).mapInArrow(relate, "a long, b long"))
+    families = families.union(families.select(F.col("root"), F.col("root")).distinct()).withColumnRenamed("root", "list")
+    lists = stored(several(families, "list"), "families")
     wanted = bucket_counts(lists.select("node").distinct().mapInArrow(
         lambda batches: partial_counts(b.column("node").to_numpy() for b in batches), "chunk int, counts binary")) > 0
 
@@ -204,9 +225,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         for group in groups(batches, 3):
             found = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
             apart = group["i"][0] != group["j"][0]
-            links = link_block(found, percent, group["own"].to_numpy() if apart else None)
-            nodes = group["node"].to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[[a for a, _ in links]], pa.int64()), pa.array(nodes[[b for _, b in links]], pa.int64())], ["a", "b"])
+            yield edge_rows(group, link_block(found, percent, group["own"].to_numpy() if apart else None))
 
     roots = components(in_parts(lists.join(sets, "node"), block).mapInArrow(search, "a long, b long"))
     rooted = each.join(roots, "node", "left").select("id", "n", F.coalesce("root", "node").alias("root"))
