@@ -299,8 +299,9 @@ def foreign_key_check_of(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphan rows and distinct orphan keys per reference; null keys are never orphans."""
     frames = []
     for child, fk, parent, pk in FOREIGN_KEYS:
-        orphan = orphans(tables[child].select(fk), fk, tables[parent], pk)
-        per_key = orphan.groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
+        # Counted per key first, so a key that many rows share joins as one row.
+        counts = tables[child].where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
+        per_key = orphans(counts, fk, tables[parent], pk)
         frames.append(
             per_key.agg(
                 F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_rows"),

@@ -9,11 +9,13 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse import schemas
+from carepulse.sources.sinks import CSV_READ_OPTIONS, read_csv
 
 
 class MissingColumnError(ValueError):
@@ -21,8 +23,29 @@ class MissingColumnError(ValueError):
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
-    suffix = ".parquet" if fmt == "parquet" else ""
-    return f"{data_dir.rstrip('/')}/{name}{suffix}"
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
+
+
+def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table stored as ``<name>.csv`` (file or folder) or as a folder ``<name>`` of CSV files.
+
+    Columns are found by their names in the header, in any order.
+    """
+    for path in (table_path(data_dir, name, "csv"), f"{data_dir.rstrip('/')}/{name}"):
+        try:
+            header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+            break
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            missing = error
+    else:
+        raise missing
+    declared = {f.name: f for f in schemas.TABLES[name].fields}
+    absent = [c for c in declared if c not in header]
+    if absent:
+        raise MissingColumnError(f"table {name} lacks column(s): {', '.join(absent)}")
+    return read_csv(spark, path, T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in header]))
 
 
 def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
@@ -46,11 +69,10 @@ def load_table(
 ) -> DataFrame:
     """Read one table of the outpatient schema with its declared types."""
     schema = schemas.TABLES[name]
-    path = table_path(data_dir, name, fmt)
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
+        raw = spark.read.parquet(table_path(data_dir, name))
     elif fmt == "csv":
-        raw = spark.read.schema(schema).option("header", True).csv(path)
+        raw = read_csv_table(spark, data_dir, name)
     else:
         raise ValueError(f"unsupported format {fmt}")
     return conform(raw, schema, name)

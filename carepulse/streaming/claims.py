@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carepulse import schemas
 from carepulse.plans.common import APPROVED, REJECTED
 from carepulse.session import work_dir
+from carepulse.sources.tables import table_path
 
 STATUS_VALUES = ["claim_status", "processing_days", "approved_amount", "rejection_code", "updated_at"]
 BATCH_COLUMN = "_batch_id"
@@ -33,25 +34,28 @@ BATCH_COLUMN = "_batch_id"
 
 @dataclass
 class StreamRun:
-    """Folders of one streaming job: its checkpoint and its change log."""
+    """Folders of one streaming job: its checkpoint, its change log and its current table."""
 
     checkpoint: str
     log: str
+    table: str
 
 
 def new_stream_run(spark: SparkSession, job: str) -> StreamRun:
     folder = work_dir(spark, job)
-    return StreamRun(checkpoint=f"{folder}/checkpoint", log=f"{folder}/log")
+    return StreamRun(checkpoint=f"{folder}/checkpoint", log=f"{folder}/log", table=f"{folder}/table")
 
 
 def read_feed(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The claim updates under ``folder`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(schemas.CLAIM_UPDATES).option("pathGlobFilter", file_glob)
+    """The claim updates in ``path``, a Parquet file or a folder of them, as a stream with the declared schema."""
+    reader = spark.readStream.schema(schemas.CLAIM_UPDATES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A plain path must be a folder; a pattern that matches just this path may name a file too.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def latest_status(updates: DataFrame) -> DataFrame:
@@ -81,6 +85,9 @@ def start_to_change_log(aggregated: DataFrame, run: StreamRun, available_now: bo
         (batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{run.log}/batch={batch_id}"))
 
+    # An empty batch gives the log its schema, so it can be read before the first update arrives.
+    empty = aggregated.sparkSession.createDataFrame([], aggregated.schema)
+    log_batch(empty, -1)
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", run.checkpoint)
@@ -102,10 +109,17 @@ LATEST_COLUMNS = ["claim_status", "processing_days", "approved_amount", "rejecti
 DECISION_COLUMNS = ["decisions", "approved_total"]
 
 
+def write_current(spark: SparkSession, run: StreamRun, keys: list[str], values: list[str]) -> DataFrame:
+    """Write the current state as one compact table, and read it back."""
+    current = current_rows(spark, run, keys, values)
+    current.write.mode("overwrite").parquet(run.table)
+    return spark.read.schema(current.schema).parquet(run.table)
+
+
 def run_latest_status(spark: SparkSession, feed: DataFrame, run: StreamRun) -> DataFrame:
     """Process everything available in ``feed`` into ``run`` and return the current claim statuses."""
     start_to_change_log(latest_status(feed), run).awaitTermination()
-    return current_rows(spark, run, ["claim_id"], LATEST_COLUMNS)
+    return write_current(spark, run, ["claim_id"], LATEST_COLUMNS)
 
 
 def run_daily_decisions(spark: SparkSession, feed: DataFrame, run: StreamRun) -> DataFrame:
@@ -116,13 +130,13 @@ def run_daily_decisions(spark: SparkSession, feed: DataFrame, run: StreamRun) ->
 
 def claim_latest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status of every claim, maintained from the claim status feed read as a stream."""
-    feed = read_feed(spark, data_dir, "claim_updates.parquet")
+    feed = read_feed(spark, table_path(data_dir, "claim_updates"))
     return run_latest_status(spark, feed, new_stream_run(spark, "claim_latest_status"))
 
 
 def claim_decisions_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval and rejection decisions per day, maintained from the claim status feed read as a stream."""
-    feed = read_feed(spark, data_dir, "claim_updates.parquet")
+    feed = read_feed(spark, table_path(data_dir, "claim_updates"))
     return run_daily_decisions(spark, feed, new_stream_run(spark, "claim_decisions_daily"))
 
 

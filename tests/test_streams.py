@@ -70,3 +70,12 @@ def test_stream_agrees_with_batch_upsert(spark, data_root):
     )
     assert streamed.select(batch.columns).exceptAll(batch).isEmpty()
     assert batch.exceptAll(streamed.select(batch.columns)).isEmpty()
+
+
+def test_feed_stored_as_folder_and_empty_feed(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    load_table(spark, data_dir, "claim_updates").repartition(4).write.parquet(str(tmp_path / "claim_updates.parquet"))
+    assert_same_rows(streams.claim_latest_status_stream(spark, str(tmp_path)), streams.CLAIM_LATEST_STATUS_STREAM_SQL, data_dir)
+    (tmp_path / "none").mkdir()
+    feed = streams.read_feed(spark, str(tmp_path / "none"))
+    assert streams.run_latest_status(spark, feed, streams.new_stream_run(spark, "empty_feed")).count() == 0
