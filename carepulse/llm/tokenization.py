@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -68,28 +68,33 @@ class TreeEncoder:
 class TextEncoder:
     """Ids and decoded text of whole texts, the same as the tokenizer library gives."""
 
-    def __init__(self, spec: str, kept_words: int = 300_000, long_word: int = 1024):
+    def __init__(self, spec: str, kept_words: int = 100_000, long_word: int = 1024):
         self.library, self.spec, self.kept_words, self.long_word = Tokenizer.from_str(spec), spec, kept_words, long_word
         self.library.no_truncation()
         self.library.no_padding()
         self.known: dict[str, tuple[bytes, str]] = {}
+        self.older: dict[str, tuple[bytes, str]] = {}
         self.special = tuple(x.content for x in self.library.get_added_tokens_decoder().values())
 
     @cached_property
     def tree(self) -> TreeEncoder:
         return TreeEncoder(json.loads(self.spec))
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: set[str]) -> None:
+        """Look up or encode words not kept. Words not used since the store was last full are forgotten."""
         if len(self.known) > self.kept_words:
-            self.known.clear()
-        short = [w for w in words if len(w) <= self.long_word]
-        ids = [x.ids for x in self.library.encode_batch_fast(short, add_special_tokens=False)]
-        for word in words:
-            if len(word) > self.long_word:
-                short.append(word)
-                ids.append(self.tree.encode("".join(p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(word))))
-        for word, own in zip(short, ids, strict=True):
-            self.known[word] = (np.array(own, "<u4").tobytes(), " ".join(map(self.library.id_to_token, own)))
+            self.known, self.older = {}, self.known
+        new = words.difference(self.known)
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        new = new.difference(self.older)
+        short = [w for w in new if len(w) <= self.long_word]
+        # One by one: threads cost more than they save on words, and tasks share the machine already.
+        coded = [(w, self.library.encode(w, add_special_tokens=False).ids) for w in short]
+        for word in new.difference(short):
+            spelled = "".join(part for part, _ in self.library.pre_tokenizer.pre_tokenize_str(word))
+            coded.append((word, self.tree.encode(spelled)))
+        for word, ids in coded:
+            self.known[word] = (np.array(ids, "<u4").tobytes(), " ".join(map(self.library.id_to_token, ids)))
 
     def split(self, text: str) -> list[str] | None:
         """The words of a text; None if only the library itself can tell."""
@@ -105,14 +110,19 @@ class TextEncoder:
         if words is None:
             ids = self.library.encode(text, add_special_tokens=False).ids
             return np.array(ids, "<u4").tobytes(), self.library.decode(ids, skip_special_tokens=False)
-        if new := list(set(words).difference(self.known)):
-            self.learn(new)
-            if not all(w in self.known for w in set(words)):
-                self.learn(list(set(words)))
+        distinct = set(words)
+        if distinct.difference(self.known):
+            self.learn(distinct)
         parts = [self.known[w] for w in words]
         return b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts])
 
 
+@lru_cache(maxsize=1)
+def encoder_of(spec: str) -> TextEncoder:
+    """One encoder for each worker process, so later tasks find its words."""
+    return TextEncoder(spec)
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``ids`` (little-endian 32-bit numbers) and ``decoded``.
 
@@ -123,7 +133,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     spec = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(spec)
+        encoder = encoder_of(spec)
         for batch in slices(batches, 2 << 20):
             ids, decoded = zip(*map(encoder.encode, batch.column("text").to_pylist()), strict=True)
             yield pa.RecordBatch.from_arrays(

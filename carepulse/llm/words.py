@@ -8,7 +8,6 @@ work on whole Arrow batches, so the per-word work stays in compiled code.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # Rows of whole texts that Spark hands to Python at once; its default of 10,000 can take hundreds of megabytes.
 BATCH_ROWS = 1000
 _BASE = 0x9E3779B97F4A7C15
@@ -73,7 +72,6 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2^64."""
     power = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(size, base, np.uint64)], dtype=np.uint64)
@@ -84,8 +82,7 @@ class Substrings:
     """Hashes of any substrings of a byte string from running sums."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(20, int(len(data)).bit_length())
-        powers, self.inverse = _powers(size)
+        powers, self.inverse = _powers(len(data))
         value = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(value[data] * powers[: len(data)], out=self.sums[1:], dtype=np.uint64)
