@@ -92,7 +92,7 @@ def encode(batches: Iterator[pa.RecordBatch], vocab: Vocabulary) -> Iterator[pa.
         inner = symbol >= vocab.own
         within = np.where(inner, log - vocab.class_log[shape], 0.0)
         starts = starts_of(rows, n)
-        sums = lambda x: np.bincount(rows, x[codes], n)
+        sums = lambda x: np.bincount(rows, x[codes], n).astype(float)
         end = vocab.counts[np.searchsorted(vocab.hashes, END_HASH)]
         ends = np.arange(n) + starts[1:]
         sequence = np.zeros(len(rows) + n, np.uint16)

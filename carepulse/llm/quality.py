@@ -88,11 +88,12 @@ def fit_grades(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", text_
     sample = stored(
         grades.select(grades[id_col].alias("id"), grades["grade"].cast("int").alias("grade")).dropna()
         .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_rated), "grade-sample")
-    top = sample.agg(F.max("grade")).first()[0] or 0
-    if sample.select("grade").distinct().count() < 2:
-        return None
     rated = stored(text_rows(docs, id_col, text_col).join(F.broadcast(sample), "id").select("grade", "text").mapInArrow(
         _vectors, "grade int, index array<int>, value array<double>"), "grade-features")
+    found = sorted(r["grade"] for r in rated.select("grade").distinct().collect())
+    if len(found) < 2:
+        return None
+    top = found[-1]
 
     @F.udf(VectorUDT())
     def spread(k, index, value):
