@@ -114,7 +114,16 @@ CLAIM_UPDATES = _schema(
     ("received_at", T.TimestampType()),
 )
 
+# The insurers' own log of the steps that a claim went through.
+CLAIM_CASE_LOG = _schema(
+    ("step_id", T.LongType()),
+    ("claim_id", T.LongType()),
+    ("claim_status", T.StringType()),
+    ("changed_at", T.TimestampType()),
+)
+
 # Table name -> declared schema, in dependency order (dimensions first).
+# These are the clinic's own tables, which the ingest and export jobs move.
 TABLES: dict[str, T.StructType] = {
     "departments": DEPARTMENTS,
     "doctors": DOCTORS,
@@ -126,6 +135,9 @@ TABLES: dict[str, T.StructType] = {
     "claim_updates": CLAIM_UPDATES,
 }
 
+# Every table that can be read: the clinic's own and those of partners.
+READABLE: dict[str, T.StructType] = {**TABLES, "claim_case_log": CLAIM_CASE_LOG}
+
 # The column that identifies a row of each table.
 KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in TABLES.items()}
 

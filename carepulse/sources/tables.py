@@ -41,7 +41,7 @@ def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             missing = error
     else:
         raise missing
-    declared = {f.name: f for f in schemas.TABLES[name].fields}
+    declared = {f.name: f for f in schemas.READABLE[name].fields}
     absent = [c for c in declared if c not in header]
     if absent:
         raise MissingColumnError(f"table {name} lacks column(s): {', '.join(absent)}")
@@ -68,7 +68,7 @@ def load_table(
     spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Read one table of the outpatient schema with its declared types."""
-    schema = schemas.TABLES[name]
+    schema = schemas.READABLE[name]
     if fmt == "parquet":
         raw = spark.read.parquet(table_path(data_dir, name))
     elif fmt == "csv":
@@ -93,7 +93,7 @@ class Tables:
         self.fmt = fmt
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in schemas.TABLES:
+        if name not in schemas.READABLE:
             raise AttributeError(name)
         # Keep the loaded frame, so a plan that uses a table twice reads its
         # schema once and both uses share one scan definition.

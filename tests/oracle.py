@@ -7,11 +7,13 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
     "departments", "doctors", "insurers", "patients",
     "appointments", "billing", "insurance_claims", "claim_updates",
+    "claim_case_log",
 ]
 
 
@@ -26,6 +28,8 @@ def duckdb_rows(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, np.ndarray):
+        return v.tolist()
     if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):

@@ -18,6 +18,7 @@ MODULES = [
     "carepulse.plans.visits", "carepulse.plans.billing", "carepulse.plans.claims", "carepulse.plans.patients",
     "carepulse.plans.views", "carepulse.plans.checks", "carepulse.plans.baselines", "carepulse.plans.tables",
     "carepulse.plans.quarantine", "carepulse.plans.features", "carepulse.plans.summary", "carepulse.streaming.claims",
+    "carepulse.plans.capacity", "carepulse.plans.claim_flow", "carepulse.plans.dashboard",
 ]
 
 
