@@ -64,11 +64,6 @@ def weekday_name_of(number: Column | str) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), _col(number) + 1)
 
 
-def weekday_name(d: Column | str) -> Column:
-    """English weekday name of a date."""
-    return weekday_name_of(F.weekday(_col(d)))
-
-
 def month_abbreviation(month_no: Column | str) -> Column:
     """English three-letter name of a month number 1-12."""
     return F.element_at(F.array(*[F.lit(n) for n in MONTH_ABBREVIATIONS]), _col(month_no))

@@ -1,12 +1,12 @@
 """Category encoding: text columns to integer codes, fitted and applied as joins.
 
-A code table holds each distinct value (null text read as ``'Unknown'``) with
-its rank 0, 1, ... in ascending binary order. Fitting is a distinct (partially
-aggregated before its shuffle) followed by a rank over the distinct values
-only, so no task ever sees more than the set of categories. Applying is a
-join to the code table, broadcast when its size is proven small. Values that
-were not seen while fitting can get one extra code: the number of fitted
-values.
+A code table holds each distinct value (null text read as ``'Unknown'``) of
+each coded column with its rank 0, 1, ... in ascending binary order. All
+columns are fitted in one pass: a distinct (partially aggregated before its
+shuffle), then a rank over the distinct values only, so no task ever sees
+more than the categories of one column. The code table is stored, so looking
+at its size or joining it never reads the coded rows again. Values that were
+not seen while fitting can get one extra code: the number of fitted values.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.operators.joins import broadcast_if_small
+from carepulse.sources.sinks import materialize
 
 UNKNOWN = "Unknown"
 
@@ -25,25 +26,33 @@ def category_text(c: Column | str) -> Column:
     return F.coalesce(c, F.lit(UNKNOWN))
 
 
-def fit_codes(df: DataFrame, column: str) -> DataFrame:
-    """Code table ``(value, code)`` of ``column`` over the rows of ``df``."""
-    values = df.select(category_text(column).alias("value")).distinct()
-    return values.withColumn("code", (F.row_number().over(Window.orderBy("value")) - 1).cast("int"))
+def fit_codes(df: DataFrame, *columns: str) -> DataFrame:
+    """Stored code table ``(column, value, code)`` of ``columns`` over the rows of ``df``."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), category_text(c).alias("value")) for c in columns])
+    values = df.select(F.inline(pairs)).distinct()
+    rank = F.row_number().over(Window.partitionBy("column").orderBy("value"))
+    return materialize(df.sparkSession, values.withColumn("code", (rank - 1).cast("int")), "codes")
 
 
 def apply_codes(df: DataFrame, column: str, codes: DataFrame, out: str, unseen: bool = False) -> DataFrame:
     """``df`` with ``out`` = the code of ``column``; unseen values get the extra code when asked, else null."""
     key = f"_{out}_value"
+    own = codes.where(F.col("column") == column)
     joined = df.withColumn(key, category_text(column)).join(
-        broadcast_if_small(codes.select(F.col("value").alias(key), F.col("code").alias(out))), key, "left"
+        broadcast_if_small(own.select(F.col("value").alias(key), F.col("code").alias(out))), key, "left"
     )
     if unseen:
-        joined = joined.withColumn(out, F.coalesce(F.col(out), F.lit(codes.count()).cast("int")))
+        joined = joined.withColumn(out, F.coalesce(F.col(out), F.lit(own.count()).cast("int")))
     return joined.drop(key)
 
 
 def encode(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Fit and apply codes on the same rows: ``columns`` maps each text column to its code column."""
+    """Fit and apply codes on the same rows: ``columns`` maps each text column to its code column.
+
+    The rows are stored first, so the plan behind them runs once.
+    """
+    df = materialize(df.sparkSession, df, "coded_rows")
+    codes = fit_codes(df, *columns)
     for column, out in columns.items():
-        df = apply_codes(df, column, fit_codes(df, column), out)
+        df = apply_codes(df, column, codes, out)
     return df

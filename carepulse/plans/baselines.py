@@ -15,6 +15,7 @@ from carepulse.operators.aggregates import equal_width_histogram
 from carepulse.operators.evaluation import classification_report, confusion_matrix, regression_metrics, roc_curve
 from carepulse.operators.joins import broadcast_if_small, join_dimension
 from carepulse.plans.common import APPROVED, COMPLETED, REJECTED, status_is, visits_once
+from carepulse.sources.sinks import materialize
 from carepulse.sources.tables import Tables
 
 DEFAULT_CUT = 0.15
@@ -86,36 +87,41 @@ FROM pts, tot WHERE P > 0 AND N > 0
 
 
 def department_mean_wait_predictions(appointments: DataFrame) -> DataFrame:
-    """Completed visits with actual wait, the department's mean wait as prediction, and residual."""
-    visits = visits_once(
+    """Completed visits' waits with the department's mean wait as prediction, and the residual.
+
+    One row per department and waiting time, with the number of such visits
+    in ``visits``: a few thousand rows, stored once, stand for all of them.
+    """
+    once = visits_once(
         appointments.where(status_is("status", COMPLETED) & F.col("wait_time_mins").isNotNull()).select(
             "appointment_id", "department_id", "wait_time_mins"
         )
     )
-    means = visits.groupBy("department_id").agg(F.avg("wait_time_mins").alias("predicted"))
-    # eqNullSafe: visits with a null department share one group mean, like any other value.
-    joined = visits.join(
-        broadcast_if_small(means.withColumnRenamed("department_id", "_d")),
-        visits["department_id"].eqNullSafe(F.col("_d")),
-        "inner",
+    waits = materialize(appointments.sparkSession, once.groupBy("department_id", "wait_time_mins").agg(
+        F.count(F.lit(1)).alias("visits")
+    ), "waits")
+    means = waits.groupBy(F.col("department_id").alias("_d")).agg(
+        (F.sum(F.col("wait_time_mins") * F.col("visits")) / F.sum("visits")).alias("predicted")
     )
+    # eqNullSafe: visits with a null department share one group mean, like any other value.
+    joined = waits.join(broadcast_if_small(means), F.col("department_id").eqNullSafe(F.col("_d")))
     return joined.select(
-        "appointment_id",
         F.col("wait_time_mins").cast("double").alias("actual"),
         "predicted",
         (F.col("wait_time_mins") - F.col("predicted")).alias("residual"),
+        "visits",
     )
 
 
 def wait_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     p = department_mean_wait_predictions(Tables(spark, data_dir).appointments)
-    return regression_metrics(p, "actual", "predicted")
+    return regression_metrics(p, "actual", "predicted", "visits")
 
 
 def wait_baseline_residual_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     p = department_mean_wait_predictions(Tables(spark, data_dir).appointments)
-    h = equal_width_histogram(p, "residual", bins)
-    return h.withColumn("mean_residual", p.select(F.avg("residual")).scalar())
+    h = equal_width_histogram(p, "residual", bins, weight="visits")
+    return h.withColumn("mean_residual", p.select(F.sum(F.col("residual") * F.col("visits")) / F.sum("visits")).scalar())
 
 
 _BASELINE_SQL = """

@@ -387,7 +387,7 @@ WHERE total_amount IS NOT NULL AND patient_payable <> total_amount - insured_amo
 def claim_date_consistency_check_of(claims: DataFrame, billing: DataFrame) -> DataFrame:
     """Claims breaking the timeline: submission 1-7 days after the bill, approval =
     submission + processing days, settlement 2-7 days after approval."""
-    bills = billing.select("bill_id", "bill_date").dropDuplicates(["bill_id"])
+    bills = billing.select("bill_id", "bill_date")
     c = claims.select(
         "claim_id", "bill_id", "submission_date", "approval_date", "settlement_date", "processing_days"
     ).join(broadcast_if_small(bills), "bill_id", "left")

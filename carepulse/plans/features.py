@@ -151,8 +151,9 @@ def noshow_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_with(rows: DataFrame, fitted_on: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Code ``rows`` with codes fitted on ``fitted_on``; values unseen there get one extra code."""
+    codes = fit_codes(fitted_on, *columns)
     for column, out in columns.items():
-        rows = apply_codes(rows, column, fit_codes(fitted_on, column), out, unseen=True)
+        rows = apply_codes(rows, column, codes, out, unseen=True)
     return rows
 
 

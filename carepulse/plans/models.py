@@ -26,11 +26,11 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.operators.evaluation import _safe_ratio, roc_curve
+from carepulse.operators.aggregates import equal_width_histogram
+from carepulse.operators.evaluation import _safe_ratio, confusion_matrix, cumulative_counts, roc_curve
 from carepulse.operators.splits import holdout_split
 from carepulse.plans import features as feat
-from carepulse.session import work_dir
-from carepulse.sources.sinks import write_parquet
+from carepulse.sources.sinks import materialize
 
 SEED = 42
 HOLDOUT_SHARE = 0.2
@@ -84,11 +84,6 @@ WEIGHT = "_weight"
 VECTOR = "_features"
 
 
-def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared root and read it back."""
-    return spark.read.parquet(write_parquet(df, work_dir(spark, job)))
-
-
 def task_rows(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
     return materialize(spark, task.build(spark, data_dir), task.name)
 
@@ -259,5 +254,51 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+# Bins of the residual histogram of each regressor.
+RESIDUAL_BINS = {WAIT_FOREST.name: 30, WAIT_BOOSTED.name: 35}
+
+
+def classifier_series(scored: DataFrame, label: str) -> DataFrame:
+    """Confusion matrix and ROC points of a classifier's scored rows.
+
+    ``confusion``: ``x`` is the label, ``y`` the prediction. ``roc``: from (0, 0),
+    one point per distinct probability, highest first; ``x`` and ``y`` are the
+    shares of the 0 and 1 rows at or above it (0 for a label without rows).
+    """
+    confusion = confusion_matrix(scored, label, "prediction").select(
+        F.lit("confusion").alias("series"), (2 * F.col("actual") + F.col("predicted") + 1).cast("long").alias("point"),
+        F.col("actual").cast("double").alias("x"), F.col("predicted").cast("double").alias("y"), "count",
+    )
+    start = scored.sparkSession.range(1).select(
+        F.lit("roc").alias("series"), F.lit(1).cast("long").alias("point"), F.lit(0.0).alias("x"), F.lit(0.0).alias("y"),
+        F.lit(0).cast("long").alias("count"),
+    )
+    roc = cumulative_counts(scored, label, "probability").select(
+        F.lit("roc").alias("series"), (F.col("position") + 1).alias("point"),
+        _safe_ratio(F.col("fp"), F.col("negatives")).alias("x"), _safe_ratio(F.col("tp"), F.col("positives")).alias("y"),
+        (F.col("tp") + F.col("fp")).alias("count"),
+    )
+    return confusion.unionByName(start).unionByName(roc)
+
+
+def regressor_series(scored: DataFrame, bins: int) -> DataFrame:
+    """Histogram of a regressor's residuals: ``x`` and ``y`` are the bounds of each bin."""
+    return equal_width_histogram(scored, "residual", bins).select(
+        F.lit("residuals").alias("series"), F.col("bin").cast("long").alias("point"), F.col("lower").alias("x"),
+        F.col("upper").alias("y"), "count",
+    )
+
+
+def model_evaluation_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points behind the evaluation charts of the five models, from their held-out rows."""
+    frames = []
+    for spec, (_, scored) in zip(MODELS, held_out_runs(spark, data_dir, MODELS)):
+        scored = materialize(spark, scored, f"scores_{spec.name}")
+        series = (classifier_series(scored, spec.task.label) if spec.task.classifier
+                  else regressor_series(scored, RESIDUAL_BINS[spec.name]))
+        frames.append(series.select(F.lit(spec.name).alias("model"), "series", "point", "x", "y", "count"))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def score_column(probability: Column, cut: float, name: str) -> Column:
     return F.when(probability > cut, 1).otherwise(0).alias(name)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from carepulse import schemas
 from carepulse.plans import features as feat
 from carepulse.plans.common import PENDING, UNDER_REVIEW
-from carepulse.plans.models import CLAIM_FOREST, NOSHOW_FOREST, fit, materialize, predict, score_column
+from carepulse.plans.models import CLAIM_FOREST, NOSHOW_FOREST, fit, predict, score_column
+from carepulse.sources.sinks import materialize
 from carepulse.sources.tables import Tables
 
 CLAIM_RISK_CUT = 0.4

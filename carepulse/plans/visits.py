@@ -25,6 +25,7 @@ from carepulse.functions.measures import band, count_where, pct
 from carepulse.operators.aggregates import count_share, equal_width_histogram
 from carepulse.operators.joins import broadcast_if_small, join_dimension
 from carepulse.plans.common import CANCELLED, COMPLETED, NO_SHOW, status_is, visits_once
+from carepulse.sources.sinks import materialize
 from carepulse.sources.tables import Tables
 
 
@@ -447,10 +448,10 @@ def approx_distinct_patients_by_month_of(
     a = appointments.where(F.col("appointment_date").isNotNull()).select(
         "appointment_id", "patient_id", year_month("appointment_date").alias("month")
     )
-    per_month = visits_once(a).groupBy("month").agg(
+    per_month = materialize(a.sparkSession, visits_once(a).groupBy("month").agg(
         F.count(F.lit(1)).alias("visits"),
         F.approx_count_distinct("patient_id", rsd).alias("_estimate"),
-    )
+    ), "month_counts")
     # A margin of many standard deviations keeps every month whose true count may be small.
     margin = exact_below * (1 + 10 * rsd) + 10
     small = per_month.where(F.col("_estimate") <= margin).select("month")

@@ -7,7 +7,8 @@ import random
 
 import pytest
 
-from carepulse.operators.evaluation import roc_buckets, roc_curve
+from carepulse.operators.evaluation import classification_report, regression_metrics, roc_buckets, roc_curve
+from carepulse.plans.models import classifier_series, regressor_series
 
 
 def _brute(rows):
@@ -55,3 +56,45 @@ def test_bucket_count_grows_with_distinct_scores():
     assert roc_buckets(10) == 64
     assert roc_buckets(250_000 * 100) == 100
     assert roc_buckets(10 ** 12) == 4096
+
+
+def test_classifier_series_match_brute_force(spark):
+    rows = [(y, s, int(s > 0.5)) for y, s in _scored_rows()]
+    df = spark.createDataFrame(rows, "label int, probability double, prediction int")
+    got = {(r["series"], r["point"]): (r["x"], r["y"], r["count"]) for r in classifier_series(df, "label").collect()}
+    _, points = _brute([r[:2] for r in rows])
+    want = {("roc", 1): (0.0, 0.0, 0)}
+    for i, t in enumerate(sorted(points, reverse=True)):
+        want["roc", i + 2] = (points[t][1], points[t][0], sum(s >= t for _, s, _ in rows))
+    for y in (0, 1):
+        for p in (0, 1):
+            want["confusion", 2 * y + p + 1] = (y, p, sum(r[0] == y and r[2] == p for r in rows))
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k]) for k in want)
+    assert got["roc", len(points) + 1] == (1.0, 1.0, len(rows))
+
+
+def test_regressor_series_hold_every_residual(spark):
+    df = spark.createDataFrame([(float(v),) for v in range(-20, 41)], "residual double")
+    got = regressor_series(df, 30).orderBy("point").collect()
+    assert [r["count"] for r in got] == [2] * 29 + [3]
+    assert (got[0]["x"], got[-1]["y"]) == (-20.0, 40.0)
+
+
+def test_weighted_rows_stand_for_equal_ones(spark):
+    pairs = [(3.0, 2.5, 4), (1.0, 2.0, 1), (7.0, 5.0, 3), (None, 1.0, 2)]
+    packed = spark.createDataFrame(pairs, "actual double, predicted double, n int")
+    single = spark.createDataFrame([p[:2] for p in pairs for _ in range(p[2])], "actual double, predicted double")
+    assert regression_metrics(packed, "actual", "predicted", "n").first() == pytest.approx(
+        regression_metrics(single, "actual", "predicted").first())
+
+
+def test_classification_report_by_hand(spark):
+    counts = {(1, 1): 3, (0, 1): 1, (1, 0): 2, (0, 0): 4}
+    df = spark.createDataFrame([k for k, n in counts.items() for _ in range(n)], "label int, prediction int")
+    got = {r[0]: tuple(r[1:]) for r in classification_report(df, "label", "prediction").collect()}
+    assert got["class_0"] == pytest.approx((4 / 6, 4 / 5, 8 / 11, 5))
+    assert got["class_1"] == pytest.approx((3 / 4, 3 / 5, 2 / 3, 5))
+    assert got["accuracy"] == pytest.approx((0.7, 0.7, 0.7, 10))
+    assert got["macro avg"] == pytest.approx(((4 / 6 + 3 / 4) / 2, 0.7, (8 / 11 + 2 / 3) / 2, 10))
+    assert got["weighted avg"] == pytest.approx(got["macro avg"])
