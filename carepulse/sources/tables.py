@@ -26,10 +26,11 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table stored as ``<name>.csv`` (file or folder) or as a folder ``<name>`` of CSV files.
+def find_csv_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, list[str]]:
+    """Path and header of ``<name>.csv`` (file or folder) or of a folder ``<name>`` of CSV files.
 
-    Columns are found by their names in the header, in any order.
+    Fails with Spark's path error when neither exists, and names declared
+    columns that the header lacks.
     """
     for path in (table_path(data_dir, name, "csv"), f"{data_dir.rstrip('/')}/{name}"):
         try:
@@ -41,10 +42,16 @@ def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             missing = error
     else:
         raise missing
-    declared = {f.name: f for f in schemas.READABLE[name].fields}
-    absent = [c for c in declared if c not in header]
+    absent = [c for c in schemas.READABLE[name].names if c not in header]
     if absent:
         raise MissingColumnError(f"table {name} lacks column(s): {', '.join(absent)}")
+    return path, header
+
+
+def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table stored as CSV, its columns found by their names in the header, in any order."""
+    path, header = find_csv_table(spark, data_dir, name)
+    declared = {f.name: f for f in schemas.READABLE[name].fields}
     return read_csv(spark, path, T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in header]))
 
 
