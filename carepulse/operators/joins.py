@@ -3,10 +3,13 @@
 A dimension side is broadcast only after a bounded probe proves it small:
 ``offset(max_rows).limit(1)`` asks for the row after the first ``max_rows``.
 Spark runs it as an incremental take (one partition, then a growing number
-of them), so on a large table it reads a few partitions and stops, and at
-most one row reaches the driver. A side that fails the check joins by the plan Spark picks on its own
-(sort-merge, or a runtime broadcast by AQE once real sizes are known), with
-AQE's skew-join splitting hot keys such as a walk-in doctor.
+of them), so on a large stored table it reads a few partitions and stops. At
+most ``max_rows + 1`` one-column rows pass through the driver. The probe runs
+the plan of the side it looks at, so a grouped or joined side should be
+stored first (``sources.sinks.materialize``). A side that fails the check
+joins by the plan Spark picks on its own (sort-merge, or a runtime broadcast
+by AQE once real sizes are known), with AQE's skew-join splitting hot keys
+such as a walk-in doctor.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads about that many, no more)."""
+    """True when ``df`` has at most ``max_rows`` rows (of a stored table it reads about that many)."""
     return not df.select(F.lit(1).alias("_row")).offset(max_rows).limit(1).collect()
 
 
