@@ -78,18 +78,20 @@ def first_in(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     return out
 
 
-def ordered(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``doc``, a long that orders texts by id.
+def ordered(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with ``doc``, a long that orders texts by id, and the text of each ``doc`` once.
 
     Where ids are null or repeated, texts of one id follow each other by a
     hash, and equal rows count as one text.
     """
     n, ids = rows.agg(F.count("*"), F.countDistinct("id")).first()
     if n == ids:
-        return rows.select(F.col("id").cast("long").alias("doc"), "id", "text")
+        numbered = rows.select(F.col("id").cast("long").alias("doc"), "id", "text")
+        return numbered, numbered.select("doc", "text")
     keyed = rows.withColumn("hash", F.xxhash64("text"))
     keys = stored(keyed.select("id", "hash").distinct().orderBy("id", "hash").withColumn("doc", F.monotonically_increasing_id()), "order")
-    return keyed.alias("k").join(keys.alias("o"), F.expr("k.id <=> o.id and k.hash = o.hash")).select("doc", "k.id", "text")
+    numbered = keyed.alias("k").join(keys.alias("o"), F.expr("k.id <=> o.id and k.hash = o.hash")).select("doc", "k.id", "text")
+    return numbered, numbered.select("doc", "text").distinct()
 
 
 def split_by_hits(rows: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -121,9 +123,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     A byte of a text's UTF-8 form goes if a string of ``length`` bytes that
     covers it also starts earlier: in a text of smaller id, or earlier in the
-    same text. Strings never cross texts. A null text counts as empty.
+    same text. Strings never cross texts. A null text counts as empty. Rows of
+    equal id and text are cut alike, so a row given twice keeps its text.
     """
-    rows = ordered(text_rows(docs, id_col, text_col))
+    rows, texts = ordered(text_rows(docs, id_col, text_col))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2 << 20):
@@ -137,7 +140,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 [pa.array(np.where(first, name, touched + start * 7919)), pa.array(touched, mask=~first), pa.array(doc),
                  pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))], ["name", "touched", "doc", "start", "n"])
 
-    sampled = rows.select("doc", "text").mapInArrow(sample, "name long, touched long, doc long, start int, n int")
+    sampled = texts.mapInArrow(sample, "name long, touched long, doc long, start int, n int")
     same_name, same_run = Window.partitionBy("name"), Window.partitionBy("name", "touched").orderBy("doc", "start")
     settled = stored(
         sampled.repartition("name").withColumn("nth", F.row_number().over(same_run))
@@ -163,7 +166,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 ["key", "repeat", "doc", "start"])
 
     by_content = Window.partitionBy("key").orderBy("repeat", "doc", "start")
-    single = (split_by_hits(rows.select("doc", "text"), open_runs)[0].where("hits is not null").select("doc", "text", "hits")
+    single = (split_by_hits(texts, open_runs)[0].where("hits is not null").select("doc", "text", "hits")
               .mapInArrow(strings, "key long, repeat boolean, doc long, start int")
               .withColumn("nth", F.row_number().over(by_content)).where("repeat or nth > 1")
               .select("doc", "start", F.lit(1).alias("n")))
