@@ -7,7 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm import decontamination, fingerprints, hmm, jaccard_join, personal_data, quality, repeats, secret_scan, tokenization, toxicity
+from carepulse.llm import (
+    decontamination, fingerprints, hmm, jaccard_join, periodic_runs, personal_data, quality, repeats, secret_scan, token_counts,
+    tokenization, toxicity,
+)
+from carepulse.session import checkpoint_root
+
+TOKEN_LIMIT = 4096
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -113,3 +119,31 @@ def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         digest(F.col("kept")).alias("kept_sha256"))
+
+
+def token_count_report(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds the usual context of 4,096 tokens.
+
+    The counts go to a lasting cache in the shared folder, which later reports read first.
+    """
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    cache = f"{checkpoint_root(spark)}/carepulse/token_counts"
+    counts = token_counts.count_tokens(read(spark, data_dir, "documents"), path, cache)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def collapsed_report(docs: DataFrame) -> DataFrame:
+    """Repeating runs of words of each document: their number, the one with most repeats, and digests.
+
+    The digests cover the list of all runs, and the text with each run cut to one period.
+    """
+    found = periodic_runs.collapse_runs(docs)
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    first = F.get("runs", F.lit(0))
+    best = F.aggregate("runs", first, lambda best, run: F.when(more(run, best), run).otherwise(best))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        digest(F.array_join(F.transform("runs", line), "")).alias("runs_sha256"),
+        digest(F.col("collapsed")).alias("collapsed_sha256"))
