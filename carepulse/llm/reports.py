@@ -11,7 +11,7 @@ from carepulse.llm import (
     decontamination, fingerprints, hmm, jaccard_join, periodic_runs, personal_data, quality, repeats, secret_scan, token_counts,
     tokenization, toxicity,
 )
-from carepulse.session import checkpoint_root
+from carepulse.session import work_dir
 
 TOKEN_LIMIT = 4096
 
@@ -121,13 +121,16 @@ def repeated_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
         digest(F.col("kept")).alias("kept_sha256"))
 
 
-def token_count_report(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def token_count_report(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, cache_dir: str | None = None
+) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds the usual context of 4,096 tokens.
 
-    The counts go to a lasting cache in the shared folder, which later reports read first.
+    Reports that name the same lasting ``cache_dir`` encode only texts that are new to it. Without one, every distinct
+    text is encoded.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    cache = f"{checkpoint_root(spark)}/carepulse/token_counts"
+    cache = cache_dir or work_dir(spark, "token_counts")
     counts = token_counts.count_tokens(read(spark, data_dir, "documents"), path, cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
