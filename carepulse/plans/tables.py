@@ -1,8 +1,9 @@
 """Table jobs: typed ingest, CSV export, keyed merges and the claim status upsert.
 
-Each job writes into a fresh folder of its own under the session's shared
-work root, so it never touches data it did not create. Merges never rewrite
-what is already stored: a keyed insert only appends rows whose key is absent,
+Ingest and export publish new versions of lasting tables under the session's
+shared root, so readers get one complete copy at any time. The other jobs
+write into a fresh folder of their own. Merges never rewrite what is already
+stored: a keyed insert only appends rows whose key is absent,
 and the claim upsert writes a new version of the claims table next to the
 old one. Both can be rerun with the same input without changing the result.
 """
@@ -16,16 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse import schemas
-from carepulse.session import work_dir
+from carepulse.session import checkpoint_root, work_dir
 from carepulse.sources import sinks
 from carepulse.sources.tables import load_table, load_tables
+from carepulse.sources.versions import VersionedTable
 
 CLAIM_STATUS_COLUMNS = ["claim_status", "processing_days", "approved_amount", "rejection_code"]
 
 
 @dataclass
 class TableSet:
-    """Where a job wrote its tables, and the job's summary rows."""
+    """The folder of a job's lasting tables, where their current versions lie, and the job's summary rows."""
 
     folder: str
     paths: dict[str, str]
@@ -52,16 +54,23 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def ingest(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> TableSet:
-    """Read the eight tables with their declared types and write them as typed Parquet tables.
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str, write=sinks.write_parquet) -> dict[str, str]:
+    """Publish each table below ``folder`` in place of its earlier version; where the new versions lie."""
+    targets = {name: VersionedTable(spark, f"{folder}/{name}") for name in tables}
+    return {name: target.find(target.publish(tables[name], write=write)).folder for name, target in targets.items()}
+
+
+def ingest(spark: SparkSession, data_dir: str, fmt: str = "parquet", folder: str | None = None) -> TableSet:
+    """Read the eight tables with their declared types and publish them as typed Parquet tables.
+
+    ``folder`` holds the tables' versions, by default one under the shared root.
 
     A missing table fails with Spark's path error naming it; a missing column
     fails naming the table and column. The profile is computed on the tables
     as written, so it describes exactly what later jobs will read.
     """
-    folder = work_dir(spark, "typed")
-    tables = load_tables(spark, data_dir, fmt=fmt)
-    paths = {name: sinks.write_parquet(df, f"{folder}/{name}") for name, df in tables.items()}
+    folder = folder or f"{checkpoint_root(spark)}/carepulse/typed"
+    paths = publish_tables(spark, load_tables(spark, data_dir, fmt=fmt), folder)
     profile = union_all([table_profile(n, spark.read.parquet(p)) for n, p in paths.items()])
     return TableSet(folder, paths, profile)
 
@@ -83,11 +92,11 @@ INGEST_TABLES_SQL = " UNION ALL ".join(
 )
 
 
-def export_csv(spark: SparkSession, data_dir: str) -> TableSet:
-    """Export each table to its own folder of CSV files with a header line."""
-    folder = work_dir(spark, "export")
+def export_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> TableSet:
+    """Export each table as CSV files with a header line, in place of its earlier export in ``folder``."""
+    folder = folder or f"{checkpoint_root(spark)}/carepulse/export"
     tables = load_tables(spark, data_dir)
-    paths = {name: sinks.write_csv(df, f"{folder}/{name}") for name, df in tables.items()}
+    paths = publish_tables(spark, tables, folder, sinks.write_csv)
     counts = union_all(
         [df.agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).cast("long").alias("rows_written"))
          for n, df in tables.items()]

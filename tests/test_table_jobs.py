@@ -12,6 +12,7 @@ from carepulse.plans import tables as jobs
 from carepulse.session import work_dir
 from carepulse.sources import sinks
 from carepulse.sources.tables import MissingColumnError, load_table
+from carepulse.sources.versions import NoVersionError, VersionedTable
 
 
 def same_multiset(a, b) -> bool:
@@ -45,7 +46,7 @@ def test_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
 def test_ingest_rerun_gives_identical_tables(spark, odd):
     first = jobs.ingest(spark, odd)
     second = jobs.ingest(spark, odd)
-    assert first.folder != second.folder
+    assert first.folder == second.folder and first.paths != second.paths
     for name in schemas.TABLES:
         a = spark.read.parquet(first.paths[name])
         b = spark.read.parquet(second.paths[name])
@@ -114,3 +115,19 @@ def test_quarantine_keeps_every_row(spark, odd):
         assert held.where(F.size(q.RULES_COLUMN) == 0).isEmpty()
         both = clean.select(like.columns).unionByName(held.select(like.columns))
         assert same_multiset(both, like), name
+
+
+def test_readers_keep_the_last_finished_version(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    with pytest.raises(NoVersionError):
+        table.read()
+    assert table.publish(spark.range(3), "first") == 1
+    before = table.read()
+    assert table.publish(spark.range(5), "second") == 2
+    broken = spark.range(9).where(F.when(F.col("id") == 8, F.raise_error(F.lit("made to fail")).cast("boolean")).otherwise(F.lit(True)))
+    with pytest.raises(Exception, match="made to fail"):
+        table.publish(broken, "third")
+    assert (before.count(), table.read().count(), table.read(1).count(), table.find().label) == (3, 5, 3, "second")
+    assert table.publish(spark.range(0)) == 3 and table.read().count() == 0
+    with pytest.raises(NoVersionError, match="9"):
+        table.read(9)
