@@ -149,14 +149,18 @@ def noshow_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return noshow_features_of(t.appointments, t.departments, t.doctors, t.patients)
 
 
-def encode_with(rows: DataFrame, fitted_on: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Code ``rows`` with codes fitted on ``fitted_on``; values unseen there get one extra code."""
-    codes = fit_codes(fitted_on, *columns)
+def code_with(rows: DataFrame, codes: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Code ``rows`` with fitted ``codes``; values unseen while fitting get one extra code."""
     for column, out in columns.items():
         rows = apply_codes(rows, column, codes, out, unseen=True)
     return rows
 
 
+def encode_with(rows: DataFrame, fitted_on: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Code ``rows`` with codes fitted on ``fitted_on``; values unseen there get one extra code."""
+    return code_with(rows, fit_codes(fitted_on, *columns), columns)
+
+
 _CODES_SQL = """
 {name} AS (SELECT v, (row_number() OVER (ORDER BY v) - 1)::INTEGER AS code
            FROM (SELECT DISTINCT coalesce({col}, 'Unknown') AS v FROM {rows}))"""

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carepulse import schemas
@@ -47,10 +48,10 @@ def new_stream_run(spark: SparkSession, job: str) -> StreamRun:
 
 
 def read_feed(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: T.StructType = schemas.CLAIM_UPDATES
 ) -> DataFrame:
-    """The claim updates in ``path``, a Parquet file or a folder of them, as a stream with the declared schema."""
-    reader = spark.readStream.schema(schemas.CLAIM_UPDATES)
+    """The rows in ``path``, a Parquet file or a folder of them, as a stream; claim updates unless ``schema`` says otherwise."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A plain path must be a folder; a pattern that matches just this path may name a file too.

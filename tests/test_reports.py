@@ -19,6 +19,7 @@ MODULES = [
     "carepulse.plans.views", "carepulse.plans.checks", "carepulse.plans.baselines", "carepulse.plans.tables",
     "carepulse.plans.quarantine", "carepulse.plans.features", "carepulse.plans.summary", "carepulse.streaming.claims",
     "carepulse.plans.capacity", "carepulse.plans.claim_flow", "carepulse.plans.dashboard",
+    "carepulse.plans.overlaps", "carepulse.plans.departments", "carepulse.streaming.overdue",
 ]
 
 
