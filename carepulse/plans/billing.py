@@ -24,16 +24,18 @@ def billing_kpis_of(billing: DataFrame) -> DataFrame:
     k = billing.agg(
         F.count(F.lit(1)).alias("total_bills"),
         F.sum("total_amount").alias("_rev"),
-        F.avg("total_amount").alias("_avg"),
+        F.count("total_amount").alias("_n"),
         F.max("total_amount").alias("_max"),
         F.sum("insured_amount").alias("_ins"),
         count_where(status_is("payment_status", "Pending")).alias("pending_payments"),
     )
     share = F.try_divide(F.col("_ins") * 100, F.col("_rev"))
+    # At 18 decimals the quotient never lands on a half cent that the exact mean misses, so it is in effect rounded once.
+    mean = F.try_divide(F.col("_rev").cast("decimal(38,18)"), F.col("_n"))
     return k.select(
         "total_bills",
         round_money("_rev").alias("total_revenue"),
-        round_money("_avg").alias("avg_bill"),
+        round_money(mean).alias("avg_bill"),
         round_money("_max").alias("max_bill"),
         round_money("_ins").alias("total_insured"),
         F.round(share, 1).cast("double").alias("insured_pct"),

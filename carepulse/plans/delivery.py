@@ -24,10 +24,10 @@ DELIVERED = ["departments", "doctors", "insurers", "patients", "appointments", "
 BROKEN_RECORD = "_broken_record"
 # What a value must look like, where a cast alone would also take (and change) other texts.
 FORMATS = {
-    T.IntegerType(): r"^[+-]?[0-9]+$",
-    T.LongType(): r"^[+-]?[0-9]+$",
-    T.DateType(): r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    schemas.MONEY: r"^[+-]?[0-9]+([.][0-9]{1,2})?$",
+    T.IntegerType(): r"^[+-]?[0-9]+\z",
+    T.LongType(): r"^[+-]?[0-9]+\z",
+    T.DateType(): r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    schemas.MONEY: r"^[+-]?[0-9]+([.][0-9]{1,2})?\z",
 }
 
 

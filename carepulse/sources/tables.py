@@ -9,13 +9,16 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse import schemas
-from carepulse.sources.sinks import CSV_READ_OPTIONS, read_csv
+from carepulse.sources.sinks import CSV_READ_OPTIONS
 
 
 class MissingColumnError(ValueError):
@@ -49,10 +52,35 @@ def find_csv_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str,
 
 
 def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table stored as CSV, its columns found by their names in the header, in any order."""
+    """A table stored as CSV, as text, with the columns of each file found by its own header.
+
+    Files may order their columns differently, but each needs all declared
+    ones. A value that is not of its column's type fails when it is cast.
+    """
     path, header = find_csv_table(spark, data_dir, name)
-    declared = {f.name: f for f in schemas.READABLE[name].fields}
-    return read_csv(spark, path, T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in header]))
+    declared = schemas.READABLE[name].names
+
+    def by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A file is never split between tasks, so its header is the first of its rows to come.
+        file, places = None, []
+        for batch in batches:
+            files = batch.column(batch.num_columns - 1).to_pylist()
+            cuts = [k for k in range(len(files)) if k == 0 or files[k] != files[k - 1]] + [len(files)]
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                if files[start] != file:
+                    file = files[start]
+                    names = [c[start].as_py() for c in batch.columns[:-1]]
+                    absent = [c for c in declared if c not in names]
+                    if absent:
+                        raise MissingColumnError(f"{file} lacks column(s): {', '.join(absent)}")
+                    places, start = [names.index(c) for c in declared], start + 1
+                part = batch.slice(start, end - start)
+                yield pa.RecordBatch.from_arrays([part.column(k) for k in places], declared)
+
+    as_text = T.StructType([T.StructField(f"_c{k}", T.StringType()) for k in range(len(header))])
+    rows = spark.read.options(**{**CSV_READ_OPTIONS, "header": "false"}).schema(as_text).csv(path)
+    text = T.StructType([T.StructField(c, T.StringType()) for c in declared])
+    return rows.select("*", F.col("_metadata.file_path")).mapInArrow(by_header, text)
 
 
 def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from carepulse.operators.aggregates import equal_width_histogram
 from carepulse.operators.splits import holdout_split
@@ -41,3 +42,29 @@ def test_holdout_does_not_depend_on_partitions(spark):
             for n in (3, 17)]
     assert held[0] == held[1]
     assert abs(held[0][0] - 60_000) < 60
+
+
+def test_csv_columns_go_by_each_files_own_header(spark, tmp_path):
+    # Made-up departments in two files with different column orders.
+    folder = tmp_path / "departments.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text('department_id,dept_name,dept_code,floor_no,total_beds\n1,"Eye, Ear",EYE,2,10\n2,Skin,SKN,,\n')
+    (folder / "b.csv").write_text("dept_code,total_beds,dept_name,floor_no,department_id\nHRT,7,Heart,1,3\n")
+    got = load_table(spark, str(tmp_path), "departments", fmt="csv").orderBy("department_id").collect()
+    assert [tuple(r) for r in got] == [(1, "Eye, Ear", "EYE", 2, 10), (2, "Skin", "SKN", None, None), (3, "Heart", "HRT", 1, 7)]
+    (folder / "c.csv").write_text("department_id,dept_name,dept_code,floor_no,total_beds\n4,Bone,BON,n/a,1\n")
+    with pytest.raises(Exception, match="n/a"):
+        load_table(spark, str(tmp_path), "departments", fmt="csv").collect()
+    (folder / "c.csv").write_text("department_id,dept_name,code,floor_no,total_beds\n4,Bone,BON,1,1\n")
+    with pytest.raises(Exception, match="lacks column"):
+        load_table(spark, str(tmp_path), "departments", fmt="csv").collect()
+
+
+def test_mean_bill_is_rounded_once(spark):
+    from carepulse.plans.billing import billing_kpis_of
+
+    # Half a cent less a trace: an exact mean of 0.0049999998 is no cent.
+    bills = spark.range(5_000_000).select(
+        F.when(F.col("id") < 2_499_999, "0.01").otherwise("0").cast("decimal(18,2)").alias("total_amount"),
+        F.lit(0).cast("decimal(18,2)").alias("insured_amount"), F.lit("Paid").alias("payment_status"))
+    assert billing_kpis_of(bills).first().avg_bill == 0.0
