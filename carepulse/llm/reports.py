@@ -87,8 +87,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of each document: counts by strict format, a digest of those spans, and all spans."""
     found = personal_data.find_personal_data(read(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{personal_data.KINDS[k]}")
-              for k in range(personal_data.STRICT)]
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(k).alias(f"n_{personal_data.KINDS[k]}") for k in range(personal_data.STRICT)]
     joined = lambda spans: secret_scan.span_text(spans, personal_data.KINDS)
     return found.select(
         "doc_id", *counts, digest(joined(F.col("base"))).alias("base_sha256"),
