@@ -68,12 +68,13 @@ class TreeEncoder:
 class TextEncoder:
     """Ids and decoded text of whole texts, the same as the tokenizer library gives."""
 
-    def __init__(self, spec: str, kept_words: int = 100_000, long_word: int = 1024):
+    def __init__(self, spec: str, kept_words: int = 100_000, long_word: int = 1024, decode: bool = True):
         self.library, self.spec, self.kept_words, self.long_word = Tokenizer.from_str(spec), spec, kept_words, long_word
+        self.decode = decode
         self.library.no_truncation()
         self.library.no_padding()
-        self.known: dict[str, tuple[bytes, str]] = {}
-        self.older: dict[str, tuple[bytes, str]] = {}
+        self.known: dict[str, tuple[bytes, str | None]] = {}
+        self.older: dict[str, tuple[bytes, str | None]] = {}
         self.special = tuple(x.content for x in self.library.get_added_tokens_decoder().values())
 
     @cached_property
@@ -94,7 +95,8 @@ class TextEncoder:
             spelled = "".join(part for part, _ in self.library.pre_tokenizer.pre_tokenize_str(word))
             coded.append((word, self.tree.encode(spelled)))
         for word, ids in coded:
-            self.known[word] = (np.array(ids, "<u4").tobytes(), " ".join(map(self.library.id_to_token, ids)))
+            decoded = " ".join(map(self.library.id_to_token, ids)) if self.decode else None
+            self.known[word] = (np.array(ids, "<u4").tobytes(), decoded)
 
     def split(self, text: str) -> list[str] | None:
         """The words of a text; None if only the library itself can tell."""
@@ -104,28 +106,34 @@ class TextEncoder:
             return WORD.findall(text.lower())
         return None
 
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """Ids as little-endian 32-bit numbers, and the decoded text."""
+    def encode(self, text: str) -> tuple[bytes, str | None]:
+        """Ids as little-endian 32-bit numbers, and the decoded text if the encoder decodes."""
         words = self.split(text)
         if words is None:
             ids = self.library.encode(text, add_special_tokens=False).ids
-            return np.array(ids, "<u4").tobytes(), self.library.decode(ids, skip_special_tokens=False)
+            return np.array(ids, "<u4").tobytes(), self.library.decode(ids, skip_special_tokens=False) if self.decode else None
         distinct = set(words)
         if distinct.difference(self.known):
             self.learn(distinct)
         parts = [self.known[w] for w in words]
-        return b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts])
+        return b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts]) if self.decode else None
 
 
 @lru_cache(maxsize=1)
-def encoder_of(spec: str) -> TextEncoder:
+def encoder_of(spec: str, kept_words: int, decode: bool) -> TextEncoder:
     """One encoder for each worker process, so later tasks find its words."""
-    return TextEncoder(spec)
+    return TextEncoder(spec, kept_words, decode=decode)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = True,
+    kept_words: int = 100_000,
+) -> DataFrame:
     """One row per row of ``docs``: its id, ``ids`` (little-endian 32-bit numbers) and ``decoded``.
 
+    ``decoded`` is null unless ``decode`` is set. ``kept_words`` bounds the store of known words of a worker process, of
+    which it may hold two; it changes speed and memory only.
+
     ``tokenizer_file`` is a tokenizer library file of a BPE model with word
     ends; it is read once, by the caller's process. A null text counts as
     empty and gives no tokens.
@@ -133,7 +141,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     spec = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(spec)
+        # Give back what earlier stages left in the worker's pool before the encoder fills its store.
+        pa.default_memory_pool().release_unused()
+        encoder = encoder_of(spec, kept_words, decode)
         for batch in slices(batches, 2 << 20):
             ids, decoded = zip(*map(encoder.encode, batch.column("text").to_pylist()), strict=True)
             yield pa.RecordBatch.from_arrays(
