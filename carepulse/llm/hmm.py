@@ -212,7 +212,10 @@ def train(coded: DataFrame, symbols: int, states: int, rounds: int, seed: int =
 
 
 def word_uses(coded: DataFrame, model: Model, listed: int) -> DataFrame:
-    """Count and expected uses by state of each word of the training texts beyond the ``listed`` frequent ones."""
+    """Count and expected uses by state of each word of the training texts beyond the ``listed`` frequent ones.
+
+    A token's share of each state is rounded to 1/64. Most shares are then 0 or 1, which makes the shuffled rows compress well.
+    """
     states = [f"s{k}" for k in range(len(model.start))]
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +228,7 @@ def word_uses(coded: DataFrame, model: Model, listed: int) -> DataFrame:
                 rare = flat.T >= listed
                 symbols.append(flat.T[rare])
                 seen.append(model.posteriors(flat, first)[0].transpose(1, 0, 2)[rare])
-            seen = np.concatenate(seen)
+            seen = np.round(np.concatenate(seen) * 64) / 64
             distinct, at, code = np.unique(words, return_index=True, return_inverse=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(distinct), pa.array((np.concatenate(symbols)[at] - listed).astype(np.int32)), pa.array(np.bincount(code)),
