@@ -48,9 +48,33 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return both / (len(a) + len(b) - both)
 
 
-def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of ``a``'s shingles that ``b`` has too."""
-    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 1.0
+def merge(a: np.ndarray, b: np.ndarray, one_in: int) -> np.ndarray:
+    """The sketch of all shingles of two texts, from their sketches.
+
+    A hash that only stood for its text goes once there is a low one; of two
+    such, the smaller stays. Sketches merge in any order, with the same result.
+    """
+    both = np.union1d(a, b)
+    low = both[: low_hashes(both, one_in)]
+    return low if len(low) else both[:1]
+
+
+def low_hashes(a: np.ndarray, one_in: int) -> int:
+    """How many hashes of a sketch lie in the lowest ``1/one_in``; none if one merely stands for the text."""
+    return int(np.searchsorted(a, (1 << 32) // one_in)) if one_in > 1 else len(a)
+
+
+def containment(a: np.ndarray, b: np.ndarray, one_in: int) -> float | None:
+    """Estimated share of ``a``'s shingles that ``b`` has too.
+
+    An empty text is contained in every text. None if ``a`` is too short to
+    have a low hash, since ``b`` may then have its shingles unseen.
+    """
+    if not len(a):
+        return 1.0
+    if not low_hashes(a, one_in):
+        return None
+    return len(np.intersect1d(a, b, assume_unique=True)) / len(a)
 
 
 def written(a: np.ndarray) -> str:
