@@ -25,7 +25,8 @@ from carepulse.llm.words import encode_words, hash_words, slices, split_words, s
 SHAPES = 24
 END_HASH = 0x5EED
 SEGMENT = 128
-COLUMNS = 2048
+COLUMNS = 512
+CHUNK = 1 << 10
 
 
 def shape_classes(words: pa.Array) -> np.ndarray:
@@ -188,6 +189,27 @@ def symbols_of(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(x, np.uint16) for x in batch.column("symbols").to_pylist()]
 
 
+def in_chunks(values: np.ndarray) -> pa.RecordBatch:
+    """The sums of one partition as rows of ``CHUNK`` values each."""
+    parts = [values[k: k + CHUNK].astype(np.float32).tobytes() for k in range(0, len(values), CHUNK)]
+    return pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["chunk", "sums"])
+
+
+def add_up(partial: DataFrame) -> np.ndarray:
+    """Total of the partitions' sums; each chunk's parts are added where they meet."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, sums in zip(batch.column("chunk").to_pylist(), batch.column("sums").to_pylist(), strict=True):
+                total[chunk] = total.get(chunk, 0) + np.frombuffer(sums, np.float32).astype(float)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(total), pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())], ["chunk", "sums"])
+
+    rows = partial.repartition("chunk").mapInArrow(add, "chunk int, sums binary").collect()
+    return np.concatenate([np.zeros(0), *(np.frombuffer(r["sums"]) for r in sorted(rows, key=lambda r: r["chunk"]))])
+
+
 def train(coded: DataFrame, symbols: int, states: int, rounds: int, seed: int = 7) -> Model:
     """Baum-Welch over all training texts. Long runs of tokens are cut into segments of 128, so states forget what lies before."""
     model = Model.random(states, symbols, seed)
@@ -199,13 +221,11 @@ def train(coded: DataFrame, symbols: int, states: int, rounds: int, seed: int =
                 if batch.num_rows:
                     for part in segments(symbols_of(batch)):
                         total += np.concatenate([p.ravel() for p in model.expected_counts(*part)])
-            cells = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(total[cells])], ["cell", "n"])
+            yield in_chunks(total)
 
         sums = np.full(states + states * states + states * symbols, 1e-2)
-        found = coded.where("train").select("symbols").mapInArrow(expect, "cell int, n double").groupBy("cell").agg(
-            F.sum("n").alias("n")).toArrow()
-        sums[found["cell"].to_numpy()] += found["n"].to_numpy()
+        found = add_up(coded.where("train").select("symbols").mapInArrow(expect, "chunk int, sums binary"))
+        sums[: len(found)] += found
         start, move, emit = np.split(sums, [states, states + states**2])
         model = Model.from_counts(start, move.reshape(states, states), emit.reshape(symbols, states))
     return model
@@ -278,14 +298,14 @@ def known_uses(found: pa.Array, firsts: np.ndarray, n: int, states: int) -> np.n
     return uses
 
 
-def score_texts(docs: DataFrame, train_on: Column, id_col: str = "doc_id", text_col: str = "text", frequent: int = 20_000,
+def score_texts(docs: DataFrame, train_on: Column, id_col: str = "doc_id", text_col: str = "text", frequent: int = 65_000,
                 states: int = 6, rounds: int = 5) -> DataFrame:
     """One row per row of ``docs``: token counts, a unigram score and the model's log10 probability.
 
     ``train_on`` picks the texts to learn from. A text is its words and one
     end token; a null text counts as empty. Each worker holds the ``frequent``
-    most counted words (at most 65,000); what is known of all others is joined
-    by a 64-bit hash of the word.
+    most counted words (at most 65,000, so that symbols take two bytes); what is
+    known of all others is joined by a 64-bit hash of the word.
     """
     if not 0 < frequent <= 65_000:
         raise ValueError("frequent must be between 1 and 65,000")
