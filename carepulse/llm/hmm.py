@@ -25,7 +25,7 @@ from carepulse.llm.words import encode_words, hash_words, slices, split_words, s
 SHAPES = 24
 END_HASH = 0x5EED
 SEGMENT = 128
-COLUMNS = 512
+COLUMNS = 2048
 CHUNK = 1 << 10
 
 
