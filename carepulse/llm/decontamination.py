@@ -1,14 +1,16 @@
 """Find benchmark items inside training texts.
 
 The items are indexed by word with BM25 weights. Every passage of every text
-is a query against that index. The largest weight of a term within a block
-of items bounds what the block's items can score, so most passages end there
-(block-max WAND). Items above the threshold are then compared word for word,
-question and answer apart.
+is a query against that index. The largest weights of its terms within a
+block of items bound what the block's items can score. Where that bound is
+below the threshold, the block's part of every list is skipped (block-max
+WAND); most passages read no list at all. Items above the threshold are then
+compared word for word, question and answer apart.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 
 from carepulse.llm.words import encode_words, slices, split_words, starts_of, text_rows
 
-BLOCKS = 16
 GRAM = 3
+CELLS = 4_000_000
 EDGES = ".,;:!?#$%&*|\"'()[]{}<>-_/…“”„«»"
 
 
@@ -37,6 +39,12 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return rows[full.to_numpy(zero_copy_only=False)], words.filter(full)
 
 
+def stretches(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position of the ranges from ``start`` to ``end``, each after the number of its range."""
+    n = end - start
+    return np.repeat(np.arange(len(n)), n), np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
 class ItemIndex:
     """BM25 weights of the items' words, each item's weights adding up to 1."""
 
@@ -50,14 +58,20 @@ class ItemIndex:
         idf = np.log1p((n - df + 0.5) / (df + 0.5))
         weight = idf[term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * size[item] / size.mean()))
         weight /= np.bincount(item, weight, n)[item]
-        order = np.argsort(term, kind="stable")
-        self.item, self.weight = item[order], weight[order]
-        self.starts = np.searchsorted(term[order], np.arange(len(self.terms) + 1))
         # Items of like length share a block: their weights are alike, which keeps the bounds close.
-        self.block = np.empty(n, np.int64)
-        self.block[np.argsort(size, kind="stable")] = np.arange(n) * BLOCKS // n
-        self.bound = np.zeros((len(self.terms), BLOCKS), np.float32)
-        np.maximum.at(self.bound, (term, self.block[item]), weight.astype(np.float32))
+        place = np.empty(n, np.int64)
+        self.at = np.argsort(size, kind="stable")
+        place[self.at] = np.arange(n)
+        self.width = math.isqrt(n - 1) + 1
+        self.blocks = -(-n // self.width)
+        # Lists run by term and then by place, so each block of a list is one stretch of it.
+        order = np.lexsort((place[item], term))
+        self.place, self.weight = place[item][order], weight[order]
+        block = term[order] * self.blocks + self.place // self.width
+        self.starts = np.searchsorted(block, np.arange(len(self.terms) * self.blocks + 1))
+        self.bound = np.zeros(len(self.terms) * self.blocks, np.float32)
+        np.maximum.at(self.bound, block, self.weight.astype(np.float32))
+        self.bound = self.bound.reshape(-1, self.blocks)
         self.ids = [i for i, _ in items]
         self.longest = int(size.max())
         starts, flat = starts_of(rows, n), words.to_pylist()
@@ -67,12 +81,33 @@ class ItemIndex:
             cut = len(own) - max(GRAM, int(len(own) * answer_share))
             self.parts.append((grams(own[:cut]) if cut >= GRAM else grams(own), grams(own[max(cut, 0):])))
 
-    def scores(self, query: np.ndarray, terms: np.ndarray, queries: int) -> np.ndarray:
-        """Score of every item (column) for every query (row), given as pairs of query and term."""
-        n = self.starts[terms + 1] - self.starts[terms]
-        where = np.repeat(self.starts[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        cells = np.repeat(query, n) * len(self.ids) + self.item[where]
-        return np.bincount(cells, self.weight[where], queries * len(self.ids)).reshape(queries, -1)
+    def search(self, terms: np.ndarray, begin: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
+        """Query and item number of every score of at least ``threshold``.
+
+        ``terms`` holds the distinct terms of all queries, query after query, and ``begin`` where each one starts.
+        """
+        ends = np.r_[begin[1:], len(terms)]
+        group = begin * self.blocks // CELLS
+        cuts = np.flatnonzero(np.r_[True, group[1:] != group[:-1], True])
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            bounds = np.add.reduceat(self.bound[terms[begin[a]: ends[b - 1]]], begin[a:b] - begin[a], axis=0)
+            # Bounds are rounded to 32 bits, so they get a little room.
+            query, block = np.nonzero(bounds >= threshold - 1e-4)
+            step = max(1, CELLS // (16 * self.width))
+            for k in range(0, len(query), step):
+                yield from self._score(terms, begin, ends, query[k: k + step] + a, block[k: k + step], threshold)
+
+    def _score(self, terms: np.ndarray, begin: np.ndarray, ends: np.ndarray, query: np.ndarray, block: np.ndarray,
+               threshold: float) -> Iterator[tuple[int, int]]:
+        """Exact scores of the items of one block for each query, from that block's stretch of the lists."""
+        pair, where = stretches(begin[query], ends[query])
+        lists = terms[where] * self.blocks + block[pair]
+        entry, where = stretches(self.starts[lists], self.starts[lists + 1])
+        cells = pair[entry] * self.width + self.place[where] % self.width
+        scores = np.bincount(cells, self.weight[where], len(query) * self.width)
+        for cell in np.flatnonzero(scores >= threshold).tolist():
+            pair_number, offset = divmod(cell, self.width)
+            yield int(query[pair_number]), int(self.at[block[pair_number] * self.width + offset])
 
 
 def find_in_slice(texts: pa.Array, index: ItemIndex, threshold: float, overlap: float) -> list[tuple[int, int, float, float]]:
@@ -94,23 +129,15 @@ def find_in_slice(texts: pa.Array, index: ItemIndex, threshold: float, overlap:
         return []
     passage, terms = np.divmod(pairs, n)
     begin = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
-    ends = np.r_[begin[1:], len(pairs)]
-    bounds = np.add.reduceat(index.bound[terms], begin, axis=0)
     best: dict[tuple[int, int], tuple[float, float]] = {}
-    alive = np.flatnonzero(bounds.max(1) >= threshold)
-    step = max(1, 4_000_000 // len(index.ids))
-    for part in (alive[k: k + step] for k in range(0, len(alive), step)):
-        n = ends[part] - begin[part]
-        where = np.repeat(begin[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        scores = index.scores(np.repeat(np.arange(len(part)), n), terms[where], len(part))
-        for query, item in np.argwhere(scores >= threshold).tolist():
-            number = passage[begin[part[query]]]
-            row = int(np.searchsorted(first, number, "right")) - 1
-            a = starts[row] + (number - first[row] - 1) * stride
-            own = grams(words[int(max(a, starts[row])): int(min(a + 2 * stride, starts[row + 1]))].to_pylist())
-            question, answer = (len(x & own) / max(len(x), 1) for x in index.parts[item])
-            if min(question, answer) >= overlap:
-                best[row, item] = max(best.get((row, item), (0.0, 0.0)), (question, answer))
+    for query, item in index.search(terms, begin, threshold):
+        number = passage[begin[query]]
+        row = int(np.searchsorted(first, number, "right")) - 1
+        a = starts[row] + (number - first[row] - 1) * stride
+        own = grams(words[int(max(a, starts[row])): int(min(a + 2 * stride, starts[row + 1]))].to_pylist())
+        question, answer = (len(x & own) / max(len(x), 1) for x in index.parts[item])
+        if min(question, answer) >= overlap:
+            best[row, item] = max(best.get((row, item), (0.0, 0.0)), (question, answer))
     return [(*key, *value) for key, value in sorted(best.items())]
 
 
@@ -120,7 +147,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     ``benchmark`` has ``item_id`` and ``text``. The last quarter of an item
     counts as its answer. Items without words match nothing; equal items are
-    all reported. At most ``max_items`` items are indexed at once; a larger
+    all reported. Null and empty texts hold no item, and rows that share an id
+    are searched one by one, each with rows of its own. At most ``max_items`` items are indexed at once; a larger
     benchmark is searched part by part, with one pass over the texts for each.
     """
     own = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where(r"text rlike '[^\\x20\\x09-\\x0D]'")
