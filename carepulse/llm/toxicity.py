@@ -2,6 +2,7 @@
 
 The lexicon comes from rated texts: words that stand out in toxic ones. A
 trie of these words, run together with a Levenshtein automaton, also finds
+misspellings; forms that are usual in clean texts are words of their own, not
 misspellings. Each hit counts as abuse or as quotation by the words around
 it, and a logistic regression weighs the counts.
 """
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 from carepulse.llm.storage import stored
 from carepulse.llm.words import slices, text_rows
 
-WORD = re.compile(r"[^\W\d_]+|[\"“”„«»]")
+WORD = re.compile(r"[^\W_]+|[\"“”„«»]")
 QUOTES = frozenset('"“”„«»')
 REPORTING = frozenset(
     "said says wrote writes called quote quoted quotes word words term terms phrase slur insult".split())
-FEATURES = ("abuse", "misspelled", "quoted", "weight", "density")
+FEATURES = ("abuse", "misspelled", "quoted", "weight", "density", "short_misspelled")
+SHORT = 6
 _OTHER = "\0"
 
 
@@ -38,7 +40,7 @@ class LexiconAutomaton:
     words end in the dead state after a few letters.
     """
 
-    def __init__(self, lexicon: dict[str, float], fuzzy_from: int = 6):
+    def __init__(self, lexicon: dict[str, float], fuzzy_from: int = 4):
         self.children: list[dict[str, int]] = [{}]
         self.term: list[str | None] = [None]
         self.fuzzy = [False]
@@ -86,7 +88,7 @@ class LexiconAutomaton:
         return self._number(self._closed(out))
 
     def match(self, word: str) -> tuple[str, int] | None:
-        """The nearest lexicon word and its distance; ties go to the first in order."""
+        """The nearest lexicon word and its distance; ties go to the longest, then to the first in order."""
         state = self.start
         for ch in word:
             ch = ch if ch in self.letters else _OTHER
@@ -96,9 +98,12 @@ class LexiconAutomaton:
             state = after
             if state == self.dead:
                 return None
-        found = [(edits, term) for node, edits in self.states[state]
+        found = [(edits, -len(term), term) for node, edits in self.states[state]
                  if (term := self.term[node]) and (not edits or len(term) >= self.fuzzy_from)]
-        return min(found)[::-1] if found else None
+        if not found:
+            return None
+        edits, _, term = min(found)
+        return term, edits
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,38 +116,41 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(list(counts.values()), pa.int64())], ["word", "toxic", "n"])
 
 
-def learn_lexicon(rated: DataFrame, max_terms: int = 3000, min_odds: float = 2.0) -> dict[str, float]:
-    """Words of toxic texts with the log of their odds ratio, at most ``max_terms``.
+def learn_lexicon(rated: DataFrame, min_odds: float = 2.0, min_share: float = 0.001) -> tuple[dict[str, float], frozenset[str]]:
+    """Words of toxic texts with the log of their odds ratio, and the usual words of clean texts.
 
-    ``rated`` has ``text`` and ``toxic`` (0 or 1).
+    ``rated`` has ``text`` and ``toxic`` (0 or 1). A word of either list occurs
+    in at least ``min_share`` of the texts of its kind. So a list never holds
+    more than the mean number of distinct words in a text, over that share.
     """
     total = {r["toxic"]: r["count"] for r in rated.groupBy("toxic").count().collect()}
     bad, good = total.get(1, 0), total.get(0, 0)
     if not bad:
-        return {}
+        return {}, frozenset()
     count = lambda label: F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0))
     words = rated.select("text", "toxic").mapInArrow(_word_counts, "word string, toxic int, n long")
     odds = F.log((F.col("a") + 0.5) / (bad - F.col("a") + 0.5)) - F.log((F.col("b") + 0.5) / (good - F.col("b") + 0.5))
     sure = F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
-    rows = (words.groupBy("word").agg(count(1).alias("a"), count(0).alias("b"))
-            .where(F.col("a") >= 3).withColumn("odds", odds)
-            .where((F.col("odds") >= min_odds) & (F.col("odds") >= 3 * sure))
-            .orderBy(F.desc("odds"), "word").limit(max_terms).collect())
-    return {r["word"]: r["odds"] for r in rows}
+    marked = ((F.col("a") >= max(3, min_share * bad)) & (F.col("odds") >= min_odds) & (F.col("odds") >= 3 * sure)
+              & ~F.col("word").rlike("[0-9]"))
+    rows = (words.groupBy("word").agg(count(1).alias("a"), count(0).alias("b")).withColumn("odds", odds)
+            .select("word", F.when(marked, F.col("odds")).alias("odds"), "b")
+            .where(F.col("odds").isNotNull() | (F.col("b") >= max(3, min_share * good))).collect())
+    return {r["word"]: r["odds"] for r in rows if r["odds"]}, frozenset(r["word"] for r in rows if not r["odds"])
 
 
 def hit_features(text: str, found: dict, known: dict, automaton: LexiconAutomaton, lexicon: dict[str, float],
-                 window: int) -> list[float]:
-    """The five counts of one text; ``known`` and ``found`` keep what was looked up before."""
+                 usual: frozenset[str], window: int) -> list[float]:
+    """The counts of one text, see ``FEATURES``; ``known`` and ``found`` keep what was looked up before."""
     words = WORD.findall(text.lower())
     distinct = set(words)
     for word in distinct.difference(known):
-        hit = known[word] = automaton.match(word) if len(word) > 2 else None
+        hit = known[word] = automaton.match(word) if len(word) > 2 and word not in usual else None
         if hit:
             found[word] = hit
     if not any(word in found for word in distinct):
         return [0.0] * len(FEATURES)
-    abuse = misspelled = quoted = weight = 0.0
+    abuse = misspelled = short = quoted = weight = 0.0
     for i, word in enumerate(words):
         if word not in found:
             continue
@@ -152,14 +160,19 @@ def hit_features(text: str, found: dict, known: dict, automaton: LexiconAutomato
         if quotes or not REPORTING.isdisjoint(before):
             quoted += 1
             continue
+        if edits and len(term) < SHORT:
+            # Many ordinary words are one letter away from a short term, so these hits are weighed on their own.
+            short += 1
+            continue
         abuse += not edits
         misspelled += bool(edits)
         weight += lexicon[term] / (1 + edits)
     return [math.log1p(abuse), math.log1p(misspelled), math.log1p(quoted), math.log1p(weight),
-            weight / math.sqrt(len(words))]
+            weight / math.sqrt(len(words)), math.log1p(short)]
 
 
-def lexicon_features(docs: DataFrame, lexicon: dict[str, float], window: int = 6, kept_words: int = 500_000) -> DataFrame:
+def lexicon_features(docs: DataFrame, lexicon: dict[str, float], usual: frozenset[str] = frozenset(), window: int = 6,
+                     kept_words: int = 500_000) -> DataFrame:
     """``id`` and ``features`` (see ``FEATURES``) of each row of ``id, text``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +183,7 @@ def lexicon_features(docs: DataFrame, lexicon: dict[str, float], window: int = 6
                 if len(known) > kept_words:
                     known.clear()
                     found.clear()
-                out.append(hit_features(text, found, known, automaton, lexicon, window))
+                out.append(hit_features(text, found, known, automaton, lexicon, usual, window))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(out, pa.list_(pa.float64()))], ["id", "features"])
 
@@ -183,17 +196,18 @@ def toxicity_scores(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id",
     """One row per row of ``docs``: its id, ``score`` (0 to 1) and the features.
 
     ``ratings`` (id, ``toxic`` 0 or 1; other values and null ids are left out)
-    names the texts to learn from. At most ``max_rated`` of them are used, in
-    the order of a hash of their ids. A null text counts as empty. Without
-    rated texts of both kinds every score is 0.
+    names the texts to learn from. The lexicon covers all of them; the
+    weights are fitted on at most ``max_rated``, in the order of a hash of
+    their ids. A null text counts as empty. Without
+    rated texts of both kinds every score is 0. A text rated both ways counts
+    as toxic.
     """
     rows = text_rows(docs, id_col, text_col)
-    sample = (ratings.select(ratings[id_col].alias("id"), ratings["toxic"].cast("int").alias("toxic"))
-              .where("id is not null and toxic in (0, 1)").dropDuplicates(["id"])
-              .orderBy(F.xxhash64("id"), "id").limit(max_rated))
-    sample = stored(sample, "toxicity-sample")
-    lexicon = learn_lexicon(rows.join(F.broadcast(sample), "id"))
-    features = stored(lexicon_features(rows, lexicon), "toxicity-features")
+    ratings = (ratings.select(ratings[id_col].alias("id"), ratings["toxic"].cast("int").alias("toxic"))
+               .where("id is not null and toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic")))
+    ratings = stored(ratings, "toxicity-ratings")
+    sample = stored(ratings.orderBy(F.xxhash64("id"), "id").limit(max_rated), "toxicity-sample")
+    features = stored(lexicon_features(rows, *learn_lexicon(rows.join(ratings, "id"))), "toxicity-features")
     rated = features.join(F.broadcast(sample), "id").select(
         array_to_vector("features").alias("x"), F.col("toxic").cast("double").alias("y"))
     score = F.lit(0.0)
