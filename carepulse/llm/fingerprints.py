@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from carepulse.llm.words import mix, slices, text_rows
 
 SHINGLE_BYTES = 16
+RANGE_BYTES = 256 << 20
 
 
 def sketch(text: str, one_in: int) -> np.ndarray:
@@ -87,16 +88,19 @@ def with_next_text(docs: DataFrame, buckets: int | None = None) -> DataFrame:
 
     Rows go to ranges of ids. The top row of a range is copied to the range
     above, where it follows the last row, so each range is worked on alone.
+    There are enough ranges for each to hold about ``RANGE_BYTES`` of text.
+    Ids are whole numbers.
     Null ids come last; rows of one id follow each other by text.
     """
     spark = docs.sparkSession
-    buckets = buckets or min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 4096)
     rows = docs.select(F.coalesce(F.col("id").cast("long"), F.lit(-(1 << 63))).alias("at"), "id", "text")
-    cuts = rows.agg(F.percentile_approx("at", [k / buckets for k in range(1, buckets + 1)], 20 * buckets)).first()[0]
-    if not cuts:
+    highest, size = rows.agg(F.max("at"), F.sum(F.octet_length("text"))).first()
+    if highest is None:
         return rows.select("id", "text", F.lit("").alias("next_text"))
+    buckets = buckets or max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
+    cuts = rows.agg(F.percentile_approx("at", [k / buckets for k in range(1, buckets + 1)], 20 * buckets)).first()[0]
     top = np.unique(np.array(cuts, np.int64))
-    top[-1] = rows.agg(F.max("at")).first()[0]
+    top[-1] = highest
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
