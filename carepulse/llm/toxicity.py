@@ -207,7 +207,9 @@ def toxicity_scores(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id",
                .where("id is not null and toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic")))
     ratings = stored(ratings, "toxicity-ratings")
     sample = stored(ratings.orderBy(F.xxhash64("id"), "id").limit(max_rated), "toxicity-sample")
-    features = stored(lexicon_features(rows, *learn_lexicon(rows.join(ratings, "id"))), "toxicity-features")
+    # Ratings grow with the texts, so the plan is the same at every size: both sides are shuffled, neither is broadcast.
+    lexicon, usual = learn_lexicon(rows.join(ratings.hint("merge"), "id"))
+    features = stored(lexicon_features(rows, lexicon, usual), "toxicity-features")
     rated = features.join(F.broadcast(sample), "id").select(
         array_to_vector("features").alias("x"), F.col("toxic").cast("double").alias("y"))
     score = F.lit(0.0)
