@@ -1,21 +1,18 @@
 """Alerts for claims that are still undecided after their insurer's usual approval days.
 
-Each claim of the status feed has its own state with a timer for the end of
-its due date. The feed's arrival times are the clock: the timer goes off once
-an update of any claim arrives on a later date. The alert is then written, and
-the state remembers it, so a decision or update that comes later changes
-nothing. Restarts go on from the checkpoint, and a batch that is run again
-replaces its own alerts.
+Each batch of the status feed adds to a log what it tells about its claims:
+whether one was decided in time, and its latest status by the due date. The
+feed's arrival times are the clock: once an update of any claim arrives on a
+later date, a claim without a decision in time is overdue. Claims that have an
+alert from an earlier batch get no other, so a decision or update that comes
+later changes nothing. Restarts go on from the checkpoint, and a batch that is
+run again replaces its own log entries and alerts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carepulse.operators.joins import join_dimension
 from carepulse.plans.common import APPROVED, REJECTED
@@ -23,8 +20,7 @@ from carepulse.sources.tables import Tables, table_path
 from carepulse.streaming.claims import StreamRun, new_stream_run, read_feed
 
 ALERT_SCHEMA = "claim_id long, insurer_id long, due_date date, known_status string"
-# Once settled, by a decision in time or an alert, a claim needs no more attention.
-STATE_SCHEMA = "settled boolean, insurer_id long, due_date date, updated_at long, update_id long, known_status string"
+CLAIM = ["claim_id", "insurer_id", "due_date"]
 
 
 def claim_due_dates(claims: DataFrame, insurers: DataFrame) -> DataFrame:
@@ -33,44 +29,34 @@ def claim_due_dates(claims: DataFrame, insurers: DataFrame) -> DataFrame:
     return known.select("claim_id", "insurer_id", F.date_add("submission_date", F.col("avg_approval_days")).alias("due_date"))
 
 
-def watch_claim(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in new updates of one claim, or its timer, and alert when it is overdue."""
-    settled, insurer, due, *latest = state.get if state.exists else (False, None, None, None, None, None)
-    overdue, due_ends = state.hasTimedOut, None
-    for rows in frames if not state.hasTimedOut else ():
-        insurer, due, due_ends = int(rows["insurer_id"].iloc[0]), rows["due_date"].iloc[0], int(rows["due_ends"].iloc[0])
-        in_time = rows[rows["in_time"]]
-        settled = settled or bool(in_time["decided"].any())
-        overdue = overdue or len(in_time) < len(rows)
-        for updated_at, update_id, status in zip(in_time["updated_at"], in_time["update_id"], in_time["claim_status"], strict=True):
-            if latest[0] is None or (updated_at, update_id) > tuple(latest[:2]):
-                latest = [int(updated_at), int(update_id), status]
-    if not settled and (overdue or due_ends <= state.getCurrentWatermarkMs()):
-        settled = True
-        yield pd.DataFrame({"claim_id": [key[0]], "insurer_id": [insurer], "due_date": [due], "known_status": [latest[2]]})
-    state.update((settled, insurer, due, *latest))
-    if not settled:
-        state.setTimeoutTimestamp(due_ends)
-
-
-def overdue_alerts(updates: DataFrame, due_dates: DataFrame) -> DataFrame:
-    """The stream of alerts for the stream ``updates``; each claim alerts once at most."""
-    rows = updates.withWatermark("received_at", "0 seconds").join(due_dates, "claim_id").select(
-        "claim_id", "insurer_id", "due_date", "update_id", "claim_status", "received_at",
-        F.unix_micros("updated_at").alias("updated_at"), (F.to_date("received_at") <= F.col("due_date")).alias("in_time"),
-        F.col("claim_status").isin(APPROVED, REJECTED).alias("decided"),
-        (F.unix_millis(F.date_add("due_date", 1).cast("timestamp")) - 1).alias("due_ends"))
-    return rows.groupBy("claim_id").applyInPandasWithState(
-        watch_claim, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+def claim_news(updates: DataFrame, due_dates: DataFrame) -> DataFrame:
+    """What ``updates`` tell about each claim: decided in time or not, and the latest status by its due date."""
+    in_time = F.to_date("received_at") <= F.col("due_date")
+    return updates.join(due_dates, "claim_id").groupBy(*CLAIM).agg(
+        F.coalesce(F.bool_or(in_time & F.col("claim_status").isin(APPROVED, REJECTED)), F.lit(False)).alias("decided"),
+        F.max(F.when(in_time, F.struct("updated_at", "update_id", "claim_status"))).alias("latest"))
+
+
+def overdue_claims(news: DataFrame, clock: DataFrame) -> DataFrame:
+    """Alerts for the claims in ``news`` without a decision in time whose due date is before the date of ``clock``."""
+    known = news.groupBy(*CLAIM).agg(F.bool_or("decided").alias("decided"), F.max("latest").alias("latest"))
+    today = F.broadcast(clock.agg(F.to_date(F.max("received_at")).alias("today")))
+    return known.crossJoin(today).where(~F.col("decided") & (F.col("due_date") < F.col("today"))).select(
+        *CLAIM, F.col("latest.claim_status").alias("known_status"))
 
 
 def run_overdue_alerts(spark: SparkSession, updates: DataFrame, due_dates: DataFrame, run: StreamRun) -> DataFrame:
     """Write the alerts due by what has arrived in ``updates`` since ``run`` last stopped; all alerts so far."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{run.log}/batch={batch_id}")
-
-    write(spark.createDataFrame([], ALERT_SCHEMA), -1)
-    alerts = overdue_alerts(updates, due_dates).writeStream.option("checkpointLocation", run.checkpoint)
+        parts = {"clock": batch.agg(F.max("received_at").alias("received_at")), "news": claim_news(batch, due_dates)}
+        for name, part in parts.items():
+            part.write.mode("overwrite").parquet(f"{run.table}/{name}/batch={batch_id}")
+        clock, news = (batch.sparkSession.read.parquet(f"{run.table}/{name}") for name in parts)
+        earlier = batch.sparkSession.read.parquet(run.log).where(F.col("batch") < batch_id).select("claim_id")
+        overdue_claims(news, clock).join(earlier, "claim_id", "left_anti").write.mode("overwrite").parquet(f"{run.log}/batch={batch_id}")
+
+    spark.createDataFrame([], ALERT_SCHEMA).write.mode("overwrite").parquet(f"{run.log}/batch=-1")
+    alerts = updates.writeStream.option("checkpointLocation", run.checkpoint)
     alerts.trigger(availableNow=True).foreachBatch(write).start().awaitTermination()
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{run.log}/batch=*")
 
