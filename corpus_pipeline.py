@@ -58,10 +58,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, as little-endian 32-bit numbers, and their count."""
+    """Token ids of each document, as little-endian 32-bit numbers, their count, and the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    coded = tokenization.encode_documents(docs, path, decode=False, kept_words=20_000)
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    coded = tokenization.encode_documents(docs, path, kept_words=20_000)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [

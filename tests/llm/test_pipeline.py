@@ -69,3 +69,10 @@ def test_stage_keeps_columns_and_takes_an_empty_table(spark, corpus, name):
     if name != corpus_pipeline.STAGES[-1][0]:
         assert out.columns == docs.columns
         assert {r.row for r in out.collect()} <= {"own value", None}
+
+
+def test_token_ids_come_with_the_text_that_they_decode_to(spark):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = spark.createDataFrame([(1, "Some plain words, and 12 more."), (2, "naïve “quotes” 漢字"), (3, None)], SCHEMA)
+    for r in corpus_pipeline.encode_tokens(spark, docs, "").collect():
+        assert r.decoded == library.decode(np.frombuffer(r.ids, "<u4").tolist(), skip_special_tokens=False)
