@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse import schemas
 from carepulse.operators.encoding import fit_codes
+from carepulse.operators.trees import TreeModel
 from carepulse.plans import features as feat
 from carepulse.plans.models import CLAIM_FOREST, fit, predict, score_column
 from carepulse.plans.scoring import CLAIM_RISK_CUT
@@ -39,14 +39,14 @@ def store_claim_model(spark: SparkSession, t: Tables, before: datetime.date, pat
     rows = materialize(spark, _rows(claims, t), "claim_train_rows")
     codes = fit_codes(rows, *feat.CLAIM_CODES)
     train = materialize(spark, feat.claim_feature_columns(feat.code_with(rows, codes, feat.CLAIM_CODES)), "claim_train")
-    fit(CLAIM_FOREST, train).write().save(f"{path}/model")
+    fit(CLAIM_FOREST, train).save(spark, f"{path}/model")
     codes.write.parquet(f"{path}/codes")
     return path
 
 
 def score_claims(spark: SparkSession, claims: DataFrame, t: Tables, path: str) -> DataFrame:
     """Chance of rejection of each of ``claims`` by the model stored at ``path``, whatever their status."""
-    model, codes = RandomForestClassificationModel.load(f"{path}/model"), spark.read.parquet(f"{path}/codes")
+    model, codes = TreeModel.load(spark, f"{path}/model"), spark.read.parquet(f"{path}/codes")
     features = feat.claim_feature_columns(feat.code_with(_rows(claims, t), codes, feat.CLAIM_CODES))
     scored = predict(model, CLAIM_FOREST, features).select(
         "claim_id", "probability", score_column(F.col("probability"), CLAIM_RISK_CUT, "at_risk"))
